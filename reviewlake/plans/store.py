@@ -203,7 +203,7 @@ def reviews_with_business_city(entities: DataFrame) -> DataFrame:
     cities = latest_details(entities).select("business_id", "city")
     revs = of_type(entities, "review").select(
         tstrip("review_id").alias("review_id"), tstrip("business_id").alias("business_id"),
-        tstrip("user_id").alias("user_id"), F.col("stars"))
+        tstrip("user_id").alias("user_id"), nz("stars").alias("stars"))
     return revs.join(cities, "business_id").select(
         "review_id", "business_id", "user_id", "stars", "city")
 
@@ -214,7 +214,7 @@ def reviews_with_business_city_job(spark: SparkSession, tables_dir: str) -> Data
 
 REVIEWS_WITH_BUSINESS_CITY_SQL = with_ctes(ENTITY_CTE, DETAILS_CTE) + """
 SELECT e.t_review_id AS review_id, e.t_business_id AS business_id, e.t_user_id AS user_id,
-       e.stars, d.t_city AS city
+       coalesce(e.stars, '') AS stars, d.t_city AS city
 FROM e JOIN d ON d.t_business_id = e.t_business_id WHERE e.kind = 'review'
 """
 
