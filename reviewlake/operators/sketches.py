@@ -1,0 +1,42 @@
+"""Bounded-memory summaries that Spark's built-in sketches do not cover.
+
+Distinct counts and quantiles need no code here: Spark's `approx_count_distinct`
+(HyperLogLog++) and `percentile_approx` are partial aggregates merged across partitions.
+Heavy hitters use a Misra-Gries summary per partition (pandas inside the task, fixed number of counters), and the
+per-partition summaries are summed with a distributed `groupBy`: each summary undercounts a key
+by at most rows / (counters + 1) of its partition, so the sum undercounts by at most
+N / (counters + 1) and never overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _misra_gries(counters: int, key: str):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[key].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({key: summary.index.astype(str), "approx": summary.values})
+    return summarize
+
+
+def frequent_items(df: DataFrame, key: str, counters: int = 10000) -> DataFrame:
+    """(key, approx) candidates for frequent keys: count estimates that never exceed the truth
+    and fall short of it by at most (rows / (counters + 1)). Memory per task is bounded by
+    `counters` plus one input batch's distinct keys.
+    """
+    schema = T.StructType([T.StructField(key, T.StringType()),
+                           T.StructField("approx", T.LongType())])
+    partial = df.select(key).mapInPandas(_misra_gries(counters, key), schema)
+    return partial.groupBy(key).agg(F.sum("approx").alias("approx"))
