@@ -391,3 +391,11 @@ SELECT ids.file_id, coalesce(man.announced, 0) AS announced, man.declared,
             ELSE 'ok' END AS status
 FROM ids LEFT JOIN man USING (file_id) LEFT JOIN ln USING (file_id) LEFT JOIN per USING (file_id)
 """
+
+# Incremental ingest: the good records of announced files, with each file's first arrival.
+DUMP_INCREMENTAL_INGEST_SQL = DUMP_RECORDS_SQL + """
+SELECT g.file_id, CAST(g.record_no AS BIGINT) AS record_no, f.arrived_at, g.business_id, g.user_id,
+       g.review_id, g.type, g.stars, g.text
+FROM good g JOIN (SELECT file_id, min(arrived_at) AS arrived_at FROM dump_files GROUP BY 1) f
+  USING (file_id)
+"""
