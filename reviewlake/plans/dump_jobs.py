@@ -399,3 +399,34 @@ SELECT g.file_id, CAST(g.record_no AS BIGINT) AS record_no, f.arrived_at, g.busi
 FROM good g JOIN (SELECT file_id, min(arrived_at) AS arrived_at FROM dump_files GROUP BY 1) f
   USING (file_id)
 """
+
+
+def _merge_sql() -> str:
+    t = trim_sql
+    fields = ", ".join(f"coalesce({f}, '') AS {f}" for f in FIELDS)
+    order = ", ".join(f"{f} DESC" for f in FIELDS)
+    key = (f"CASE lower({t('type')}) WHEN 'business' THEN {t('business_id')} "
+           f"WHEN 'user' THEN {t('user_id')} WHEN 'review' THEN {t('review_id')} END")
+    return DUMP_RECORDS_SQL + f"""
+, cand AS (
+  SELECT 0 AS phase, loaded_at AS ts, CAST(NULL AS BIGINT) AS file_id,
+         CAST(NULL AS BIGINT) AS record_no, {fields} FROM entities
+  UNION ALL
+  SELECT 1, f.arrived_at, g.file_id, g.record_no, {", ".join(f"g.{x}" for x in FIELDS)}
+  FROM good g JOIN (SELECT file_id, min(arrived_at) AS arrived_at FROM dump_files GROUP BY 1) f
+    USING (file_id)
+), k AS (
+  SELECT lower({t('type')}) AS kind, {key} AS entity_key, * FROM cand
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, entity_key
+    ORDER BY phase DESC, ts DESC, file_id DESC NULLS LAST, record_no DESC, {order}) AS rn
+  FROM k WHERE kind IN ('business', 'user', 'review') AND entity_key <> ''
+)
+SELECT kind, entity_key, business_id, user_id, review_id, full_address, city, categories,
+       stars, text, file_id AS source_file
+FROM ranked WHERE rn = 1
+"""
+
+
+# Upsert of dump records into the store: the last candidate per (kind, entity_key).
+MERGE_DUMP_INTO_ENTITIES_SQL = _merge_sql()

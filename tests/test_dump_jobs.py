@@ -26,3 +26,22 @@ CASES = [
 def test_matches_sql(spark, tables, name, job, sql, ordered):
     d = data_dir(tables)
     assert_same(job(spark, d), sql, d, ordered=ordered)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_merge_matches_sql(spark, tables):
+    d = data_dir(tables)
+    assert_same(dj.merge_dump_into_entities_job(spark, d), dj.MERGE_DUMP_INTO_ENTITIES_SQL, d)
+
+
+def test_merge_is_idempotent(spark):
+    from reviewlake.sources.tables import read_table
+
+    d = data_dir("odd")
+    ing = dj.ingest_dump(spark, read_table(spark, d, "dump_lines"))
+    files = read_table(spark, d, "dump_files")
+    once = dj.merge_dump_into_entities(read_table(spark, d, "entities"), ing.records(), files)
+    # Applying the same delivered records a second time must change nothing.
+    twice = dj.merge_dump_into_entities(read_table(spark, d, "entities"),
+                                        ing.records().unionByName(ing.records()), files)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
