@@ -18,7 +18,7 @@ from reviewlake.functions import is_kind, strip, tstrip
 from reviewlake.operators.relational import count_by, matching, one_per_key, top_k
 from reviewlake.plans.sqlbase import trim_sql
 from reviewlake.schema import FIELDS, KINDS
-from reviewlake.sources.dump import assemble_records, ingest_lines, is_header, table_lines
+from reviewlake.sources.dump import assemble_records, is_header, split_records, table_lines
 from reviewlake.sources.tables import new_output_dir, read_table
 from reviewlake.sources.tsv import write_tsv
 
@@ -38,33 +38,27 @@ class IngestTables:
     def rejects_path(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def headers_path(self) -> str:
-        return f"{self.root}/headers"
-
     def records(self) -> DataFrame:
         return self.spark.read.parquet(self.records_path)
 
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.rejects_path)
 
-    def headers(self) -> DataFrame:
-        return self.spark.read.parquet(self.headers_path)
 
 
 def ingest_dump(spark: SparkSession, dump_lines: DataFrame,
                 out_dir: str | None = None) -> IngestTables:
-    """Assemble and validate dump lines; write good records, headers and the quarantine.
+    """Assemble and validate dump lines; write the good records and the quarantine.
 
     Good records are stored as file_id, record_no and the 24 raw fields; rejects as file_id,
     record_no, first_line, n_fields, reason and record. The folder must not exist yet.
     """
     root = out_dir or new_output_dir(spark, "dump_ingest")
-    ing = ingest_lines(table_lines(dump_lines))
+    assembled = assemble_records(table_lines(dump_lines)).persist()
+    ing = split_records(assembled)
     ing.records.write.mode("errorifexists").parquet(f"{root}/records")
-    ing.headers.select("file_id", "record_no").write.mode("errorifexists").parquet(
-        f"{root}/headers")
     ing.rejects.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    assembled.unpersist()
     return IngestTables(spark, root)
 
 

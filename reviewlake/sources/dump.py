@@ -161,16 +161,19 @@ class Ingested:
     rejects: DataFrame
 
 
-def ingest_lines(lines: DataFrame, sep: str = SEP) -> Ingested:
-    """Assemble, validate and split dump lines.
+def split_records(assembled: DataFrame, sep: str = SEP) -> Ingested:
+    """Split assembled records into good non-header records, good headers and rejects.
 
-    `records` holds good records other than header lines, as file_id, record_no and the 24
-    fields; `headers` holds the good header records; `rejects` holds file_id, record_no,
-    first_line, n_fields, reason and record.
+    `records` holds file_id, record_no and the 24 fields; `headers` the good header records;
+    `rejects` holds file_id, record_no, first_line, n_fields, reason and record.
     """
-    assembled = assemble_records(lines, sep)
     good, bad = check_arity(assembled)
     fields = to_columns(good, sep=sep)
     rejects = bad.select("file_id", "record_no", "first_line", "n_fields",
                          F.col("status").alias("reason"), "record")
     return Ingested(fields.where(~is_header()), fields.where(is_header()), rejects)
+
+
+def ingest_lines(lines: DataFrame, sep: str = SEP) -> Ingested:
+    """Assemble, validate and split dump lines (see `split_records`)."""
+    return split_records(assemble_records(lines, sep), sep)
