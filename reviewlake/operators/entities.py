@@ -67,15 +67,17 @@ def valid_reviews(entities: DataFrame) -> DataFrame:
 
 # Columns of a business's details, in tie-break order after loaded_at.
 DETAIL_ORDER = ("full_address", "categories", "city")
-DETAIL_REST = ("name", "state", "latitude", "longitude", "is_open")
 
 
-def latest_details(entities: DataFrame, keep_empty_id: bool = True) -> DataFrame:
+def latest_details(entities: DataFrame, keep_empty_id: bool = True,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per trimmed business_id: the business row loaded last.
 
-    Ties on loaded_at go to the greatest trimmed (full_address, categories, city). The pick is a
-    `max` over a struct, which Spark aggregates partially on the map side, so a business with
-    very many versions never gathers its rows in one task. Adds `n_versions`.
+    Returns business_id, loaded_at, full_address, categories, city, the trimmed `extra`
+    fields (any of name, state, latitude, longitude, is_open, ...) and `n_versions`. Ties on
+    loaded_at go to the greatest trimmed (full_address, categories, city). The pick is a `max`
+    over a struct, which Spark aggregates partially on the map side, so a business with very
+    many versions never gathers its rows in one task; only the requested fields are read.
     """
     b = of_type(entities, "business")
     if not keep_empty_id:
@@ -83,7 +85,7 @@ def latest_details(entities: DataFrame, keep_empty_id: bool = True) -> DataFrame
     pick = F.struct(
         F.col("loaded_at"),
         *[tstrip(c).alias(c) for c in DETAIL_ORDER],
-        *[tstrip(c).alias(c) for c in DETAIL_REST],
+        *[tstrip(c).alias(c) for c in extra],
     )
     return (
         b.groupBy(tstrip("business_id").alias("business_id"))

@@ -22,7 +22,7 @@ def as_degrees(c: Column) -> Column:
 
 def located_businesses(entities: DataFrame) -> DataFrame:
     """Businesses whose latest details have numeric coordinates: id, name, lat, lon."""
-    d = latest_details(entities).select(
+    d = latest_details(entities, extra=("name", "latitude", "longitude")).select(
         "business_id", "name", as_degrees(F.col("latitude")).alias("lat"),
         as_degrees(F.col("longitude")).alias("lon"))
     return d.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())

@@ -121,7 +121,8 @@ FROM a ORDER BY score DESC, business_id LIMIT 10
 
 def _business_ratings_with(entities: DataFrame, *cols: str) -> DataFrame:
     """Every business with details: the chosen detail columns plus its review n and s."""
-    details = latest_details(entities).select("business_id", *cols)
+    extra = tuple(c for c in cols if c not in ("full_address", "categories", "city"))
+    details = latest_details(entities, extra=extra).select("business_id", *cols)
     agg = per_business(valid_reviews(entities))
     return details.join(agg, "business_id", "left").fillna(0, ["n", "s"])
 

@@ -125,7 +125,7 @@ FROM vr GROUP BY t_business_id
 
 def latest_business_versions(entities: DataFrame) -> DataFrame:
     """One current row per non-empty business id, with the number of versions stored."""
-    d = latest_details(entities, keep_empty_id=False)
+    d = latest_details(entities, keep_empty_id=False, extra=("name", "state"))
     return d.select("business_id", "name", "full_address", "categories", "city", "state",
                     "loaded_at", "n_versions")
 
