@@ -272,7 +272,7 @@ def merge_dump_into_entities_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-# --- reference SQL -------------------------------------------------------------------------
+# --- SQL statements of the answers, for tests ------------------------------------------------
 
 def _dump_records_sql() -> str:
     t = trim_sql

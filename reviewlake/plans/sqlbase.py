@@ -1,4 +1,4 @@
-"""Shared SQL text for the reference queries that test the DataFrame plans.
+"""Shared SQL text for the statements that state each answer and test the DataFrame plans.
 
 Each plan module keeps, beside its code, SQL that states what a query returns; the SQL runs on
 DuckDB over the stored tables registered as views under their own names. `ENTITY_CTE` is the

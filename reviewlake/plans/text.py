@@ -16,7 +16,7 @@ from reviewlake.operators.entities import latest_details, of_type, valid_reviews
 from reviewlake.plans.sqlbase import DETAILS_CTE, ENTITY_CTE, VALID_REVIEWS_CTE, with_ctes
 from reviewlake.plans.store import entities_of
 
-# DuckDB form of the word rule, for the reference SQL.
+# DuckDB form of the word rule, for the SQL statements of the answers.
 _WORDS_SQL = r"list_filter(regexp_split_to_array(lower({c}), '[^\p{{L}}\p{{Nd}}]+'), lambda w: w <> '')"
 
 

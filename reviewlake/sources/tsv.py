@@ -46,7 +46,9 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str,
     """Read tab-separated text into typed columns by position; empty lines skipped.
 
     The first column is trimmed; later columns are trimmed too when `trim_values` is set. A
-    missing trailing column reads as null; values are cast with the schema's types.
+    missing trailing column reads as null, and so does an empty field of a non-string column
+    (nulls are written as empty fields); other values are cast with the schema's types and a
+    malformed number fails the read.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
@@ -58,5 +60,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str,
         v = F.get(parts, i)
         if i == 0 or trim_values:
             v = strip(v)
+        if not isinstance(f.dataType, T.StringType):
+            v = F.when(v != "", v)
         cols.append(v.cast(f.dataType).alias(f.name))
     return lines.select(*cols)

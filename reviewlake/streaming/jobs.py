@@ -289,7 +289,7 @@ def run_incremental_ingest(spark: SparkSession, announcements: DataFrame, dump_l
 
 
 
-# --- reference SQL: each job's final table computed in one batch ---------------------------
+# --- SQL statements of each job's final table, computed in one batch -----------------------
 
 STREAM_ENTITY_COUNTS_SQL = with_ctes(ENTITY_CTE) + """
 SELECT t_type AS entity_type, count(*) AS n, max(loaded_at) AS last_loaded FROM e
