@@ -100,8 +100,12 @@ def dump_businesses_at_address(records: DataFrame, needle: str = "Palo Alto") ->
 def dump_review_stars(records: DataFrame) -> DataFrame:
     """Review records as (business_id, stars); stars must be integer text or the job fails."""
     r = records.where(is_kind("review"))
-    stars = F.when(is_kind("review"), strip("stars").cast("int"))
-    return r.select(strip("business_id").alias("business_id"), stars.alias("stars"))
+    text = strip("stars")
+    stars = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("review stars are not an integer: "),
+                               F.coalesce(F.col("stars"), F.lit("null")))))
+    return r.select(strip("business_id").alias("business_id"),
+                    F.when(is_kind("review"), stars).alias("stars"))
 
 
 def _dump_ratings(records: DataFrame) -> DataFrame:

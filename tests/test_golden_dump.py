@@ -106,3 +106,14 @@ def test_text_files_split_in_small_blocks(spark):
     want = sorted((r.record_no, r.record) for r in assemble_records(
         table_lines(_lines(spark, GOLDEN))).where(F.col("status") == "good").collect())
     assert got == sorted(want * 3)
+
+
+def test_non_integer_review_stars_fail_the_ratings(spark):
+    import pytest
+
+    # Made-up damage: a review with half a star.
+    text = GOLDEN.replace("::4::::review::x", "::4.5::::review::x")
+    recs = ingest_lines(table_lines(_lines(spark, text))).records
+    with pytest.raises(Exception, match="not an integer"):
+        dj.dump_top_rated(recs).collect()
+    assert dj.dump_reviews_in_city(recs).count() == 4
