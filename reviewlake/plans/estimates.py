@@ -13,17 +13,28 @@ from reviewlake.plans.sqlbase import ENTITY_CTE, VALID_REVIEWS_CTE, with_ctes
 from reviewlake.plans.store import entities_of
 
 
-def approx_distinct_reviewers(entities: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per business: exact valid review count and a HyperLogLog++ estimate of its reviewers.
-
-    With relative standard deviation 0.005 the estimate stays within 2% for large businesses
-    far more often than 95% of the time; small ones are counted almost exactly.
+def approx_distinct_reviewers(entities: DataFrame, rsd: float = 0.005,
+                              exact_below: int = 10000) -> DataFrame:
+    """Per business: exact valid review count and an estimate of its distinct reviewers.
+
+    Spark's HyperLogLog++ keeps a fixed buffer per group (about 52 KB at relative standard
+    deviation 0.005), which is wasteful for the many small businesses. So businesses with at
+    most `exact_below` valid reviews are counted exactly from distinct (business, user) pairs,
+    which are shuffled by both columns and so spread even a busy business; only larger ones
+    use the sketch, whose estimate stays within 2% far more often than 95% of the time.
     """
-    v = valid_reviews(entities)
-    return v.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.approx_count_distinct(F.when(F.col("user_id") != "", F.col("user_id")), rsd)
-        .alias("approx_reviewers"))
+    v = valid_reviews(entities).select(
+        "business_id", F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"))
+    counts = v.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    tagged = v.join(counts, "business_id")
+    small = (tagged.where(F.col("n_reviews") <= exact_below).where(F.col("user_id").isNotNull())
+             .select("business_id", "user_id").distinct()
+             .groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers")))
+    large = tagged.where(F.col("n_reviews") > exact_below).groupBy("business_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("reviewers"))
+    return counts.join(small.unionByName(large), "business_id", "left").select(
+        "business_id", "n_reviews",
+        F.coalesce("reviewers", F.lit(0)).cast("long").alias("approx_reviewers"))
 
 
 def approx_distinct_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,3 +86,15 @@ def test_sample_is_reproducible_and_sized(spark):
     for s, n in n_by.items():
         f = 0.05
         assert abs(kept[s] - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_distinct_reviewers_sketch_path_within_bound(spark):
+    # Force every business through the sketch, and check the same bounds.
+    from reviewlake.sources.tables import read_table
+
+    d = data_dir("sf0.1")
+    got = {r.business_id: r.approx_reviewers for r in est.approx_distinct_reviewers(
+        read_table(spark, d, "entities"), exact_below=0).collect()}
+    _, exact = duck(est.EXACT_DISTINCT_REVIEWERS_SQL, d)
+    for bid, _, x in exact:
+        assert abs(got[bid] - x) <= max(2, 0.05 * x), (bid, got[bid], x)
