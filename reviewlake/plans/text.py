@@ -91,17 +91,22 @@ FROM x GROUP BY 1, 2 HAVING count(DISTINCT rid) >= 5
 
 
 def duplicate_review_texts(entities: DataFrame) -> DataFrame:
-    """Trimmed texts held by two or more distinct review ids, with users and businesses."""
+    """Trimmed texts held by two or more distinct review ids, with users and businesses.
+
+    Texts are grouped by their SHA-256 digest, so the shuffles carry 32-byte keys instead of
+    texts of up to tens of thousands of characters; the text itself travels once per group.
+    """
     r = of_type(entities, "review").select(
         tstrip("text").alias("text"), tstrip("review_id").alias("review_id"),
         tstrip("user_id").alias("user_id"), tstrip("business_id").alias("business_id")).where(
         (F.col("review_id") != "") & (F.col("text") != ""))
-    agg = r.groupBy("text").agg(
+    agg = r.groupBy(F.sha2("text", 256).alias("digest")).agg(
+        F.max("text").alias("text"),
         F.count_distinct("review_id").alias("n_review_ids"),
         F.count_distinct(F.when(F.col("user_id") != "", F.col("user_id"))).alias("n_users"),
         F.count_distinct(F.when(F.col("business_id") != "", F.col("business_id")))
         .alias("n_businesses"))
-    return agg.where(F.col("n_review_ids") >= 2)
+    return agg.where(F.col("n_review_ids") >= 2).drop("digest")
 
 
 def duplicate_review_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
