@@ -75,46 +75,57 @@ def ends_record(line, sep: str = SEP, words=END_WORDS):
     )
 
 
-def assemble_records(lines: DataFrame, sep: str = SEP) -> DataFrame:
+def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
+                     mode: str = "end") -> DataFrame:
     """Glue lines into records and classify them.
 
     Input: (file_id, block, pos, line) from `table_lines` or `read_lines`. One trailing
     carriage return is removed from each line. Output, one row per record that is not made
     only of blank lines: file_id, record_no (from 1 in line order), first_line (the first
     line's pos), n_fields, status ('good', 'field_count' or 'unfinished') and record.
+
+    `mode` 'end' closes a record at a line that ends one (see module doc). `mode` 'count'
+    closes it once `n_fields - 1` separators have been seen; it cannot recover from a stray
+    separator, so callers should refuse the load when it yields any reject (see
+    `require_complete`).
     """
+    if mode not in ("end", "count"):
+        raise ValueError("mode must be 'end' or 'count'")
     clean = F.when(F.col("line").endswith("\r"),
                    F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
-    lined = lines.select(
-        "file_id", "block", "pos",
-        clean.alias("line"),
-    ).withColumn("is_end", ends_record(F.col("line"), sep).cast("int"))
-
-    per_block = lined.groupBy("file_id", "block").agg(F.sum("is_end").alias("block_ends"))
+    lined = lines.select("file_id", "block", "pos", clean.alias("line"))
+    if mode == "end":
+        weight, period = ends_record(F.col("line"), sep).cast("long"), 1
+    else:
+        weight = (F.size(F.split(F.col("line"), _sep_regex(sep), -1)) - 1).cast("long")
+        period = n_fields - 1
+    lined = lined.withColumn("w", weight)
+
+    per_block = lined.groupBy("file_id", "block").agg(F.sum("w").alias("block_w"))
     before = Window.partitionBy("file_id").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_block.select(
         "file_id", "block",
-        F.coalesce(F.sum("block_ends").over(before), F.lit(0)).alias("offset"))
+        F.coalesce(F.sum("block_w").over(before), F.lit(0)).alias("offset"))
 
     in_block = Window.partitionBy("file_id", "block").orderBy("pos").rowsBetween(
         Window.unboundedPreceding, -1)
     numbered = (
         lined.join(offsets, ["file_id", "block"])
-        .withColumn("rec", F.col("offset")
-                    + F.coalesce(F.sum("is_end").over(in_block), F.lit(0)))
+        .withColumn("cum", F.col("offset") + F.coalesce(F.sum("w").over(in_block), F.lit(0)))
+        .withColumn("rec", F.floor(F.col("cum") / F.lit(period)))
     )
 
     grouped = numbered.groupBy("file_id", "rec").agg(
         F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("parts"),
-        F.max("is_end").alias("has_end"),
+        (F.max(F.col("cum") + F.col("w")) >= (F.col("rec") + 1) * period).alias("has_end"),
         F.min("pos").alias("first_line"),
         F.max(F.length(strip(F.col("line")))).alias("widest"),
     )
     record = F.array_join(F.transform("parts", lambda p: p["line"]), "")
-    n_fields = F.size(F.split(F.col("record"), _sep_regex(sep), -1))
+    n_parts = F.size(F.split(F.col("record"), _sep_regex(sep), -1))
     return (
-        grouped.where((F.col("has_end") == 1) | (F.col("widest") > 0))
+        grouped.where(F.col("has_end") | (F.col("widest") > 0))
         .select(
             "file_id",
             (F.col("rec") + 1).cast("long").alias("record_no"),
@@ -122,17 +133,31 @@ def assemble_records(lines: DataFrame, sep: str = SEP) -> DataFrame:
             record.alias("record"),
             F.col("has_end"),
         )
-        .withColumn("n_fields", n_fields.cast("int"))
+        .withColumn("n_fields", n_parts.cast("int"))
         .withColumn(
             "status",
-            F.when(F.col("has_end") == 0, F.lit(UNFINISHED))
-            .when(F.col("n_fields") == N_FIELDS, F.lit(GOOD))
+            F.when(~F.col("has_end"), F.lit(UNFINISHED))
+            .when(F.col("n_fields") == n_fields, F.lit(GOOD))
             .otherwise(F.lit(FIELD_COUNT)),
         )
         .drop("has_end")
     )
 
 
+def require_complete(records: DataFrame) -> DataFrame:
+    """Raise if any assembled record was rejected; otherwise return the records unchanged.
+
+    Used with separator counting, where one stray separator misaligns every later record of
+    the file, so a partial load would be wrong rather than merely incomplete.
+    """
+    bad = records.where(F.col("status") != GOOD).limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise ValueError(f"dump record {r['record_no']} of file {r['file_id']} is "
+                         f"{r['status']} ({r['n_fields']} fields)")
+    return records
+
+
 def check_arity(records: DataFrame, n_fields: int = N_FIELDS) -> tuple[DataFrame, DataFrame]:
     """Split assembled records into (good, rejects) by their field count."""
     ok = F.col("n_fields") == n_fields

@@ -117,3 +117,23 @@ def test_non_integer_review_stars_fail_the_ratings(spark):
     with pytest.raises(Exception, match="not an integer"):
         dj.dump_top_rated(recs).collect()
     assert dj.dump_reviews_in_city(recs).count() == 4
+
+
+def test_separator_counting_agrees_on_clean_dumps(spark):
+    from reviewlake.sources.dump import require_complete
+
+    lines = table_lines(_lines(spark, GOLDEN))
+    by_end = sorted(map(tuple, assemble_records(lines).select("record_no", "record").collect()))
+    counted = require_complete(assemble_records(lines, mode="count"))
+    assert sorted(map(tuple, counted.select("record_no", "record").collect())) == by_end
+
+
+def test_separator_counting_refuses_a_stray_separator(spark):
+    import pytest
+
+    from reviewlake.sources.dump import require_complete
+
+    # Made-up damage: a review text containing the field separator.
+    text = GOLDEN.replace("::Great::", "::Gre::at::")
+    with pytest.raises(ValueError):
+        require_complete(assemble_records(table_lines(_lines(spark, text)), mode="count"))
