@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -103,3 +103,21 @@ def matching(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str,
         dim = dim.where(predicate)
     keys = [on] if isinstance(on, str) else list(on)
     return fact.join(dim.select(*keys), keys, "left_semi")
+
+
+def dense_index(df: DataFrame, col: str, name: str = "idx", buckets: int = 1024) -> DataFrame:
+    """Number the distinct values of `col` 0, 1, 2, ... without collecting them anywhere.
+
+    Values are hashed into `buckets`; a running total over the small per-bucket counts gives
+    each bucket its offset, and row numbers inside a bucket finish the number. No task holds
+    more than one bucket's values. Returns (col, name) with `name` an int.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn(
+        "_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    sizes = values.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_b").orderBy(col)
+    return (values.join(F.broadcast(offsets), "_b")
+            .select(col, (F.col("_off") + F.row_number().over(inside) - 1).cast("int")
+                    .alias(name)))

@@ -159,3 +159,12 @@ def test_tsv_round_trip_and_folder_rule(spark):
 def test_core_plans_stay_in_the_jvm(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_dense_index_numbers_distinct_values(spark):
+    from reviewlake.operators.relational import dense_index
+
+    df = spark.createDataFrame([(f"u{i % 37}",) for i in range(500)] + [(None,)], "k string")
+    got = dense_index(df, "k", buckets=8).collect()
+    assert sorted(r.idx for r in got) == list(range(37))
+    assert len({r.k for r in got}) == 37
