@@ -428,3 +428,35 @@ FROM ranked WHERE rn = 1
 
 # Upsert of dump records into the store: the last candidate per (kind, entity_key).
 MERGE_DUMP_INTO_ENTITIES_SQL = _merge_sql()
+
+
+# --- delivery lateness ---------------------------------------------------------------------
+
+def late_dump_files(dump_files: DataFrame) -> DataFrame:
+    """Per announced file: the day its name says it covers, its first arrival, and the whole
+    days between them; files whose name carries no valid date get a null covered day."""
+    first = dump_files.groupBy("file_id").agg(
+        F.min(F.struct("arrived_at", "file_name")).alias("f"))
+    covered = F.try_to_date(
+        F.regexp_extract(F.col("f.file_name"), r"^dump-([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1),
+        "yyyy-MM-dd")
+    return first.select(
+        "file_id", F.col("f.file_name").alias("file_name"), covered.alias("covered_day"),
+        F.col("f.arrived_at").alias("first_arrival"),
+        F.datediff(F.to_date(F.col("f.arrived_at")), covered).alias("days_late"))
+
+
+def late_dump_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_dump_files(read_table(spark, tables_dir, "dump_files"))
+
+
+LATE_DUMP_FILES_SQL = r"""
+SELECT file_id, arg_min(file_name, (arrived_at, file_name)) AS file_name,
+       TRY_CAST(try_strptime(regexp_extract(arg_min(file_name, (arrived_at, file_name)),
+         '^dump-([0-9]{4}-[0-9]{2}-[0-9]{2})-', 1), '%Y-%m-%d') AS DATE) AS covered_day,
+       min(arrived_at) AS first_arrival,
+       CAST(CAST(timezone('UTC', min(arrived_at)) AS DATE) - TRY_CAST(try_strptime(regexp_extract(
+         arg_min(file_name, (arrived_at, file_name)), '^dump-([0-9]{4}-[0-9]{2}-[0-9]{2})-', 1),
+         '%Y-%m-%d') AS DATE) AS INTEGER) AS days_late
+FROM dump_files GROUP BY file_id
+"""

@@ -338,3 +338,44 @@ SELECT v.user_id, g.start_date, max(v.rdate) AS end_date, count(*) AS n_reviews,
        count(DISTINCT v.business_id) AS n_businesses, avg(v.star) AS mean_stars
 FROM v JOIN g USING (user_id, rdate) GROUP BY v.user_id, g.start_date HAVING count(*) >= 3
 """
+
+
+def business_rating_drift(entities: DataFrame, min_change: float = 0.5,
+                          min_recent: int = 5, days: int = 90) -> DataFrame:
+    """Businesses whose mean stars over their last `days` review days (ending at their latest
+    review date) differ from their all-time mean by at least `min_change`, with at least
+    `min_recent` reviews in that window.
+
+    One row per business and day is built first, so the window sums never see raw reviews.
+    """
+    d = _dated(entities).groupBy("business_id", F.col("review_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("stars").cast("long")).alias("s"))
+    last = d.groupBy("business_id").agg(
+        F.max("day").alias("last_day"), F.sum("n").alias("n_all"), F.sum("s").alias("s_all"))
+    recent = d.join(last, "business_id").where(
+        F.datediff("last_day", "day") < days).groupBy("business_id").agg(
+        F.sum("n").alias("n_recent"), F.sum("s").alias("s_recent"))
+    j = last.join(recent, "business_id")
+    out = j.select(
+        "business_id", "last_day", F.col("n_all").cast("long").alias("n_reviews"),
+        (F.col("s_all") / F.col("n_all")).alias("mean_all"),
+        F.col("n_recent").cast("long").alias("n_recent"),
+        (F.col("s_recent") / F.col("n_recent")).alias("mean_recent"))
+    out = out.withColumn("change", F.col("mean_recent") - F.col("mean_all"))
+    return out.where((F.col("n_recent") >= min_recent) & (F.abs("change") >= min_change))
+
+
+def business_rating_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_rating_drift(entities_of(spark, tables_dir))
+
+
+BUSINESS_RATING_DRIFT_SQL = with_ctes(ENTITY_CTE, VALID_REVIEWS_CTE) + """
+, d AS (SELECT t_business_id AS business_id, rdate AS day, star FROM vr WHERE rdate IS NOT NULL),
+l AS (SELECT business_id, max(day) AS last_day, count(*) AS n_reviews, avg(star) AS mean_all
+      FROM d GROUP BY 1),
+r AS (SELECT d.business_id, count(*) AS n_recent, avg(star) AS mean_recent
+      FROM d JOIN l USING (business_id) WHERE l.last_day - d.day < 90 GROUP BY 1)
+SELECT business_id, last_day, n_reviews, mean_all, n_recent, mean_recent,
+       mean_recent - mean_all AS change
+FROM l JOIN r USING (business_id) WHERE n_recent >= 5 AND abs(mean_recent - mean_all) >= 0.5
+"""

@@ -45,3 +45,9 @@ def test_merge_is_idempotent(spark):
     twice = dj.merge_dump_into_entities(read_table(spark, d, "entities"),
                                         ing.records().unionByName(ing.records()), files)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])
+def test_late_files_match_sql(spark, tables):
+    d = data_dir(tables)
+    assert_same(dj.late_dump_files_job(spark, d), dj.LATE_DUMP_FILES_SQL, d)

@@ -27,3 +27,9 @@ CASES = [
 def test_matches_sql(spark, tables, name, job, sql, ordered):
     d = data_dir(tables)
     assert_same(job(spark, d), sql, d, ordered=ordered)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_rating_drift_matches_sql(spark, tables):
+    d = data_dir(tables)
+    assert_same(h.business_rating_drift_job(spark, d), h.BUSINESS_RATING_DRIFT_SQL, d)
