@@ -434,7 +434,8 @@ MERGE_DUMP_INTO_ENTITIES_SQL = _merge_sql()
 
 def late_dump_files(dump_files: DataFrame) -> DataFrame:
     """Per announced file: the day its name says it covers, its first arrival, and the whole
-    days between them; files whose name carries no valid date get a null covered day."""
+    days between them (arrival day in UTC); files whose name carries no valid date get a null
+    covered day."""
     first = dump_files.groupBy("file_id").agg(
         F.min(F.struct("arrived_at", "file_name")).alias("f"))
     covered = F.try_to_date(
@@ -443,7 +444,8 @@ def late_dump_files(dump_files: DataFrame) -> DataFrame:
     return first.select(
         "file_id", F.col("f.file_name").alias("file_name"), covered.alias("covered_day"),
         F.col("f.arrived_at").alias("first_arrival"),
-        F.datediff(F.to_date(F.col("f.arrived_at")), covered).alias("days_late"))
+        F.datediff(F.date_from_unix_date(F.floor(F.unix_seconds("f.arrived_at") / 86400)
+                                         .cast("int")), covered).alias("days_late"))
 
 
 def late_dump_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

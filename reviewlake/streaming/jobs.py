@@ -137,8 +137,7 @@ def _day_counter(lateness_ms: int):
         added = 0
         late_parts = []
         for pdf in batches:
-            loaded_ms = pd.to_datetime(pdf["loaded_at"], utc=True).astype("int64") // 1_000_000
-            on_time = loaded_ms < deadline
+            on_time = pdf["loaded_ms"] < deadline
             added += int(on_time.sum())
             s += int(pdf.loc[on_time, "stars"].sum())
             late = pdf.loc[~on_time, ["review_id", "loaded_at"]]
@@ -172,7 +171,8 @@ def run_daily_review_counts(spark: SparkSession, stream: DataFrame, dirs: Stream
     """
     v = stream.where(is_kind("review") & valid_star("stars") & (tstrip("business_id") != ""))
     v = v.select(valid_date("review_date").alias("day"), star_int("stars").alias("stars"),
-                 tstrip("review_id").alias("review_id"), "loaded_at").where(
+                 tstrip("review_id").alias("review_id"), "loaded_at",
+                 F.unix_millis("loaded_at").alias("loaded_ms")).where(
         F.col("day").isNotNull())
     events = v.withWatermark("loaded_at", "0 seconds").groupBy("day").applyInPandasWithState(
         _day_counter(lateness_days * 86_400_000), _DAY_OUT, _DAY_STATE, "update",
@@ -209,7 +209,7 @@ def _city_matcher():
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True)
         matched = state.get[0] if state.exists else False
-        pdf = pdf.sort_values(["loaded_at", "is_review", "full_address", "categories", "city"],
+        pdf = pdf.sort_values(["loaded_us", "is_review", "full_address", "categories", "city"],
                               kind="mergesort")
         flag = pdf["match"].where(~pdf["is_review"])
         status = flag.ffill().fillna(matched).astype(bool)
@@ -239,7 +239,7 @@ def run_reviews_in_city(spark: SparkSession, stream: DataFrame, dirs: StreamDirs
         tstrip("city").contains(needle).alias("match"),
         tstrip("full_address").alias("full_address"), tstrip("categories").alias("categories"),
         tstrip("city").alias("city"), tstrip("user_id").alias("user_id"),
-        tstrip("text").alias("text"), "loaded_at")
+        tstrip("text").alias("text"), "loaded_at", F.unix_micros("loaded_at").alias("loaded_us"))
     out = rows.groupBy("business_id").applyInPandasWithState(
         _city_matcher(), _CITY_OUT, _CITY_STATE, "append", GroupStateTimeout.NoTimeout)
     table = dirs.table("matches", _schema(MATCHES_SCHEMA))
