@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 
 def containing(df: DataFrame, col: str, needle: str) -> DataFrame:
-    """Rows whose column contains `needle` as a literal, case-sensitive substring."""
-    return df.where(F.coalesce(F.col(col), F.lit("")).contains(needle))
+    """Rows whose column contains `needle` as a literal, case-sensitive substring.
+
+    A null value reads as ''. For a non-empty needle that cannot match, so the bare column is
+    tested and the filter can be pushed to a Parquet scan.
+    """
+    c = F.col(col) if needle else F.coalesce(F.col(col), F.lit(""))
+    return df.where(c.contains(needle))
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:

@@ -56,9 +56,12 @@ WHERE lower(t_type) <> 'type' GROUP BY t_type ORDER BY entity_type
 def businesses_at_address(entities: DataFrame, needle: str = "Palo Alto") -> DataFrame:
     """Trimmed ids of business rows whose untrimmed address contains `needle`.
 
-    Repeated rows and several versions of one business give repeated ids.
+    Repeated rows and several versions of one business give repeated ids. For a non-empty
+    needle the test is on the bare column (a null address never matches), so Spark pushes it
+    to the Parquet scan as a string-contains filter.
     """
-    b = of_type(entities, "business").where(nz("full_address").contains(needle))
+    address = F.col("full_address") if needle else nz("full_address")
+    b = of_type(entities, "business").where(address.contains(needle))
     return b.select(tstrip("business_id").alias("business_id"))
 
 

@@ -168,3 +168,10 @@ def test_dense_index_numbers_distinct_values(spark):
     got = dense_index(df, "k", buckets=8).collect()
     assert sorted(r.idx for r in got) == list(range(37))
     assert len({r.k for r in got}) == 37
+
+
+def test_address_filter_reaches_the_scan(spark):
+    df = store.businesses_at_address_job(spark, data_dir("sf0.001"))
+    plan = _plan(df)
+    assert "StringContains(full_address,Palo Alto)" in plan
+    assert "ReadSchema: struct<business_id:string,full_address:string,type:string>" in plan
