@@ -247,8 +247,10 @@ SELECT * FROM p WHERE position BETWEEN 41 AND 60
 def user_review_gaps(entities: DataFrame) -> DataFrame:
     """Per user's reviews in (date, review_id) order: the previous review and days since.
 
-    Ordering is done in two levels: by review_id inside each (user, day), and over one row per
-    (user, day) holding that day's last review, so no user's reviews meet in one partition.
+    The order is resolved in three levels so no window partition holds a busy user's reviews:
+    by review_id inside each (user, day, two-character id prefix), then over one row per
+    (user, day, prefix) holding that bucket's last review, then over one row per (user, day)
+    holding that day's last review. A prefix block sorts exactly where its ids sort.
     """
     r = of_type(entities, "review").select(
         tstrip("user_id").alias("user_id"), tstrip("review_id").alias("review_id"),
@@ -258,26 +260,29 @@ def user_review_gaps(entities: DataFrame) -> DataFrame:
     one = r.groupBy("user_id", "review_id").agg(
         F.max(F.struct("loaded_at", "business_id", "d")).alias("p")).select(
         "user_id", "review_id", F.col("p.business_id").alias("business_id"),
-        F.col("p.d").alias("review_date"))
-    in_day = Window.partitionBy("user_id", "review_date").orderBy("review_id")
-    within = one.select(
-        "*", F.lag("review_id").over(in_day).alias("_prev_id"),
-        F.lag("business_id").over(in_day).alias("_prev_b"))
-    days = one.groupBy("user_id", "review_date").agg(
-        F.max(F.struct("review_id", "business_id")).alias("last"))
+        F.col("p.d").alias("review_date"), F.substring("review_id", 1, 2).alias("pre"))
+    last = F.max(F.struct("review_id", "business_id")).alias("last")
+    in_bucket = Window.partitionBy("user_id", "review_date", "pre").orderBy("review_id")
+    rows = one.select("*", F.lag(F.struct("review_id", "business_id")).over(in_bucket)
+                      .alias("_p1"))
+    buckets = one.groupBy("user_id", "review_date", "pre").agg(last)
+    over_buckets = Window.partitionBy("user_id", "review_date").orderBy("pre")
+    buckets = buckets.select("user_id", "review_date", "pre",
+                             F.lag("last").over(over_buckets).alias("_p2"))
+    days = one.groupBy("user_id", "review_date").agg(last)
     over_days = Window.partitionBy("user_id").orderBy("review_date")
     days = days.select("user_id", "review_date",
                        F.lag("review_date").over(over_days).alias("_prev_day"),
-                       F.lag("last").over(over_days).alias("_prev_last"))
-    j = within.join(days, ["user_id", "review_date"])
-    same_day = F.col("_prev_id").isNotNull()
+                       F.lag("last").over(over_days).alias("_p3"))
+    j = rows.join(buckets, ["user_id", "review_date", "pre"]).join(
+        days, ["user_id", "review_date"])
+    same_day = F.col("_p1").isNotNull() | F.col("_p2").isNotNull()
+    prev = F.coalesce("_p1", "_p2", "_p3")
     prev_date = F.when(same_day, F.col("review_date")).otherwise(F.col("_prev_day"))
     return j.select(
         "user_id", "review_id", "review_date",
-        F.when(same_day, F.col("_prev_id")).otherwise(F.col("_prev_last.review_id"))
-        .alias("prev_review_id"),
-        F.when(same_day, F.col("_prev_b")).otherwise(F.col("_prev_last.business_id"))
-        .alias("prev_business_id"),
+        prev["review_id"].alias("prev_review_id"),
+        prev["business_id"].alias("prev_business_id"),
         F.datediff("review_date", prev_date).alias("gap_days"))
 
 

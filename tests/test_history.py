@@ -33,3 +33,21 @@ def test_matches_sql(spark, tables, name, job, sql, ordered):
 def test_rating_drift_matches_sql(spark, tables):
     d = data_dir(tables)
     assert_same(h.business_rating_drift_job(spark, d), h.BUSINESS_RATING_DRIFT_SQL, d)
+
+
+def test_review_gaps_across_buckets(spark):
+    from reviewlake.schema import ENTITY_SCHEMA, FIELDS
+
+    def row(rid, day, biz="b1"):
+        v = {f: "" for f in FIELDS}
+        v.update(type="review", user_id="u1", review_id=rid, review_date=day, business_id=biz)
+        return tuple(v[f] for f in FIELDS) + (None,)
+
+    # Made-up reviews: one user, ids in several prefix buckets on one day, then a later day.
+    rows = [row("Ab1", "2012-01-01"), row("Ab0", "2012-01-01"), row("Zz", "2012-01-01", "b2"),
+            row("a", "2012-01-01"), row("B", "2012-01-05", "b3")]
+    df = spark.createDataFrame(rows, ENTITY_SCHEMA)
+    got = sorted((r.review_id, r.prev_review_id, r.prev_business_id, r.gap_days)
+                 for r in h.user_review_gaps(df).collect())
+    assert got == sorted([("Ab0", None, None, None), ("Ab1", "Ab0", "b1", 0),
+                          ("Zz", "Ab1", "b1", 0), ("a", "Zz", "b2", 0), ("B", "a", "b1", 4)])
