@@ -212,8 +212,8 @@ def paged_business_reviews(entities: DataFrame, business_id: str | None = None,
     """
     v = _dated(entities)
     if business_id is None:
-        busiest = v.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")).orderBy(
-            F.desc("n"), "business_id").limit(1).select("business_id")
+        counts = valid_reviews(entities).groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+        busiest = counts.orderBy(F.desc("n"), "business_id").limit(1).select("business_id")
         v = v.join(F.broadcast(busiest), "business_id", "left_semi")
     else:
         v = v.where(F.col("business_id") == business_id)

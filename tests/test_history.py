@@ -51,3 +51,19 @@ def test_review_gaps_across_buckets(spark):
                  for r in h.user_review_gaps(df).collect())
     assert got == sorted([("Ab0", None, None, None), ("Ab1", "Ab0", "b1", 0),
                           ("Zz", "Ab1", "b1", 0), ("a", "Zz", "b2", 0), ("B", "a", "b1", 4)])
+
+
+def test_paging_picks_busiest_by_all_valid_reviews(spark):
+    from reviewlake.schema import ENTITY_SCHEMA, FIELDS
+
+    def row(biz, day, rid):
+        v = {f: "" for f in FIELDS}
+        v.update(type="review", business_id=biz, review_date=day, review_id=rid, stars="4")
+        return tuple(v[f] for f in FIELDS) + (None,)
+
+    # Made-up reviews: b1 has more valid reviews, but most of them carry a bad date.
+    rows = [row("b1", "bad", f"x{i}") for i in range(5)] + [row("b1", "2012-01-01", "y")]
+    rows += [row("b2", "2012-01-02", f"z{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, ENTITY_SCHEMA)
+    page = h.paged_business_reviews(df, page=1, page_size=20).collect()
+    assert [r.review_id for r in page] == ["y"]
