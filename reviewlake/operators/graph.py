@@ -98,5 +98,6 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_iter: int = 500,
                 a = a_new
                 break
         a = a_new
-    hub = normalize(hubs_from(a), "src")
+    hub = normalize(hubs_from(a), "src").checkpoint()
+    e.unpersist()
     return hub, a
