@@ -44,3 +44,9 @@ def test_list_items(spark):
     got = [r[0] for r in df.select(list_items(F.col("c"))).collect()]
     assert got == [["Food", "Cafes"], ["Men's Clothing", "Books, Mags, Music & Video"],
                    [], [], [], [], []]
+
+
+def test_per_city_top_k_limits_before_the_shuffle(spark):
+    df = rt.top_rated_per_city_job(spark, data_dir("sf0.001"))
+    df.collect()
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
