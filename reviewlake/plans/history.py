@@ -153,16 +153,43 @@ FROM d WINDOW w AS (PARTITION BY business_id ORDER BY day
 """
 
 
-def city_rating_percentiles(entities: DataFrame, min_reviews: int = 5) -> DataFrame:
-    """Dense rank and percent rank of each business's exact mean within its city."""
+def city_rating_percentiles(entities: DataFrame, min_reviews: int = 5,
+                            partitions: int | None = None) -> DataFrame:
+    """Dense rank and percent rank of each business's exact mean within its city.
+
+    Businesses are range-partitioned by (city, mean descending), so a city with a large share
+    of all businesses spans many partitions while equal (city, mean) keys stay together. Ranks
+    are taken inside each (city, partition) and shifted by running totals over the small
+    per-(city, partition) count table, which gives the exact city-wide ranks.
+    """
     agg = valid_reviews(entities).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("stars").alias("mean_stars")).where(
         F.col("n") >= min_reviews)
     b = agg.join(latest_details(entities).select("business_id", "city"), "business_id")
-    w = Window.partitionBy("city").orderBy(F.desc("mean_stars"))
-    return b.select("business_id", "city", "mean_stars",
-                    F.dense_rank().over(w).alias("dense_rank"),
-                    F.percent_rank().over(w).alias("pct_rank"))
+    spark = entities.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed so both uses below see the same partition ids, even after a lost executor.
+    ranged = b.repartitionByRange(parts, "city", F.desc("mean_stars")).withColumn(
+        "_pid", F.spark_partition_id()).checkpoint()
+    blocks = ranged.groupBy("city", "_pid").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("mean_stars").alias("_d"))
+    before = Window.partitionBy("city").orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "city", "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("_off_d"),
+        F.sum("_n").over(Window.partitionBy("city")).alias("_m"))
+    local = Window.partitionBy("city", "_pid").orderBy(F.desc("mean_stars"))
+    ranked = ranged.select("business_id", "city", "mean_stars", "_pid",
+                           F.rank().over(local).alias("_r"),
+                           F.dense_rank().over(local).alias("_dr"))
+    j = ranked.join(offsets, ["city", "_pid"])
+    r = F.col("_off_n") + F.col("_r")
+    return j.select(
+        "business_id", "city", "mean_stars",
+        (F.col("_off_d") + F.col("_dr")).cast("int").alias("dense_rank"),
+        F.when(F.col("_m") > 1, (r - 1) / (F.col("_m") - 1)).otherwise(F.lit(0.0))
+        .alias("pct_rank"))
 
 
 def city_rating_percentiles_job(spark: SparkSession, tables_dir: str,

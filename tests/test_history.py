@@ -67,3 +67,12 @@ def test_paging_picks_busiest_by_all_valid_reviews(spark):
     df = spark.createDataFrame(rows, ENTITY_SCHEMA)
     page = h.paged_business_reviews(df, page=1, page_size=20).collect()
     assert [r.review_id for r in page] == ["y"]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_city_percentiles_do_not_depend_on_partitions(spark, parts):
+    from reviewlake.sources.tables import read_table
+
+    d = data_dir("odd")
+    df = h.city_rating_percentiles(read_table(spark, d, "entities"), partitions=parts)
+    assert_same(df, h.CITY_RATING_PERCENTILES_SQL, d)
