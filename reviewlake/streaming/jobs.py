@@ -96,20 +96,33 @@ DEDUPE_SCHEMA = ("review_id string, business_id string, user_id string, stars st
 def run_dedupe_reviews(spark: SparkSession, stream: DataFrame, dirs: StreamDirs) -> DataFrame:
     """Pass on one row per review id: its first copy (least loaded_at, then least fields).
 
-    A review id is written when its first copy arrives; later copies only raise copies_seen.
     The first copy is a `min` kept in the state store, so copies within one micro-batch are
-    resolved by the same rule as copies across batches.
+    resolved by the same rule as copies across batches, and copies_seen counts every copy.
+    Each micro-batch's timestamp (kept in the offset log, so a replayed batch has the same
+    one) is tracked per id as first and last seen: ids whose first and last batch are this
+    one are appended to `first_copies` exactly once, while `review_copies` keeps the latest
+    copy count of every id. The returned table is the latter.
     """
-    r = stream.where(is_kind("review") & (tstrip("review_id") != ""))
+    r = stream.where(is_kind("review") & (tstrip("review_id") != "")).withColumn(
+        "_batch_ts", F.current_timestamp())
     first = F.min(F.struct("loaded_at", *[tstrip(c).alias(c) for c in
                                           ("business_id", "user_id", "stars", "text")]))
     agg = r.groupBy(tstrip("review_id").alias("review_id")).agg(
-        first.alias("f"), F.count(F.lit(1)).alias("copies_seen"))
+        first.alias("f"), F.count(F.lit(1)).alias("copies_seen"),
+        F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch"))
     out = agg.select("review_id", "f.business_id", "f.user_id", "f.stars", "f.text",
-                     "f.loaded_at", "copies_seen")
-    table = dirs.table("first_copies", _schema(DEDUPE_SCHEMA))
-    _start(out, dirs, lambda df, bid: table.write(df, bid))
-    return table.latest(spark, ["review_id"])
+                     "f.loaded_at", "copies_seen", "_first_batch", "_last_batch")
+    copies = dirs.table("review_copies", _schema(DEDUPE_SCHEMA))
+    firsts = dirs.table("first_copies", _schema(DEDUPE_SCHEMA))
+
+    def handle(df: DataFrame, bid: int) -> None:
+        df.persist()
+        copies.write(df, bid)
+        firsts.write(df.where(F.col("_first_batch") == F.col("_last_batch")), bid)
+        df.unpersist()
+
+    _start(out, dirs, handle)
+    return copies.latest(spark, ["review_id"])
 
 
 # --- daily counts with late reviews set aside ----------------------------------------------

@@ -78,3 +78,21 @@ def test_days_close_and_late_reviews_are_set_aside(spark):
     # The last batch (loaded on the 20th) passes both deadlines, so both days are closed.
     closed = spark.read.parquet(f"{dirs.output}/days").where("closed").collect()
     assert sorted(r.day.isoformat() for r in closed) == ["2012-01-01", "2012-01-08"]
+
+
+def test_dedupe_emits_each_review_once(spark):
+    # Made-up rows: r1 arrives in three batches, r2 twice within one batch.
+    batches = [
+        [_row("review", t(1), review_id="r1", business_id="b1", text="first"),
+         _row("review", t(1, 5), review_id="r2", business_id="b2", text="x"),
+         _row("review", t(1, 5), review_id="r2", business_id="b1", text="x")],
+        [_row("review", t(2), review_id="r1", business_id="b1", text="again")],
+        [_row("review", t(3), review_id="r1", business_id="b9", text="later"),
+         _row("review", t(3), review_id="r3", business_id="b3", text="new")],
+    ]
+    stream, dirs = _stream(spark, batches)
+    final = {r.review_id: (r.business_id, r.text, r.copies_seen)
+             for r in jobs.run_dedupe_reviews(spark, stream, dirs).collect()}
+    assert final == {"r1": ("b1", "first", 3), "r2": ("b1", "x", 2), "r3": ("b3", "new", 1)}
+    firsts = spark.read.parquet(f"{dirs.output}/first_copies").collect()
+    assert sorted((r.review_id, r.batch_id) for r in firsts) == [("r1", 0), ("r2", 0), ("r3", 2)]
