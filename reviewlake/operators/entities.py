@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions import is_kind, nz, star_int, strip, tstrip, valid_date, valid_star
+from reviewlake.functions import is_kind, nz, star_int, tstrip, valid_date, valid_star
 from reviewlake.schema import HEADER_TYPE
 
 
@@ -92,8 +92,3 @@ def latest_details(entities: DataFrame, keep_empty_id: bool = True,
         .agg(F.max(pick).alias("d"), F.count(F.lit(1)).alias("n_versions"))
         .select("business_id", "d.*", "n_versions")
     )
-
-
-def strip_cols(df: DataFrame, *cols: str) -> DataFrame:
-    """Replace the named columns with their trimmed values."""
-    return df.withColumns({c: strip(F.col(c)) for c in cols})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,7 +40,3 @@ def new_output_dir(spark: SparkSession, job: str, base: str | None = None) -> st
 def local_path(path: str) -> str:
     """The file-system path of a local URI, for checks done outside Spark."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
