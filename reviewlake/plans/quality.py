@@ -32,7 +32,7 @@ QUALITY_CHECKS = ("header_row", "other_type", "empty_key", "bad_stars", "bad_dat
 def entities_quality_report(entities: DataFrame) -> DataFrame:
     """One row per data-quality check with the number of rows failing it.
 
-    Six checks come from one scan with conditional sums; repeated rows and repeated reviews
+    Five checks come from one scan with conditional sums; repeated rows and repeated reviews
     are totals minus distinct counts; orphans come from an anti join against business ids.
     """
     header = F.lower(tstrip("type")) == HEADER_TYPE
@@ -57,7 +57,10 @@ def entities_quality_report(entities: DataFrame) -> DataFrame:
         n(is_r & valid_date("review_date").isNull()).alias("bad_date"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    distinct_rows = entities.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    # Distinct rows are counted on a SHA-256 digest of each row's JSON (nulls are left out of
+    # it at their fixed positions), so the shuffle carries 32-byte keys, not whole rows.
+    digest = F.sha2(F.to_json(F.struct(*entities.columns)), 256)
+    distinct_rows = entities.agg(F.count_distinct(digest).alias("_distinct"))
     revs = of_type(entities, "review").select(tstrip("review_id").alias("review_id"))
     rev_ids = revs.agg(
         F.count(F.lit(1)).alias("_reviews"),
