@@ -130,7 +130,10 @@ def dump_businesses(records: DataFrame) -> DataFrame:
 def dump_top_rated_details(records: DataFrame, k: int = 10) -> DataFrame:
     """The dump's top k joined, after ranking, to each business's address and categories."""
     top = top_k(_dump_ratings(records), "avg_stars", k, tie_break=["business_id"])
-    details = dump_businesses(records).select("business_id", "full_address", "categories")
+    ranked_ids = F.broadcast(top.select(F.col("business_id").alias("_id")))
+    candidates = records.where(is_kind("business")).join(
+        ranked_ids, strip("business_id") == F.col("_id"), "left_semi")
+    details = dump_businesses(candidates).select("business_id", "full_address", "categories")
     return (top.join(details, "business_id")
             .select("business_id", "full_address", "categories", "avg_stars")
             .orderBy("business_id"))

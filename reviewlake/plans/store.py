@@ -149,11 +149,15 @@ FROM d WHERE d.t_business_id <> ''
 def top_rated_details(entities: DataFrame, k: int = 10, exact: bool = False) -> DataFrame:
     """The top k rated businesses with the address and categories of their latest version.
 
-    The ranking is taken first and only its k rows meet the details, so the join is against
-    a table of k rows; ids without a business row drop out. Ordered by business_id.
+    The ranking is taken first; its k ids (a broadcast of k rows) select the business rows
+    whose versions are then reduced, so details are computed for k businesses only. Ids
+    without a business row drop out. Ordered by business_id.
     """
     top = top_k(business_ratings(entities, exact), "avg_stars", k, tie_break=["business_id"])
-    details = latest_details(entities).select("business_id", "full_address", "categories")
+    ranked_ids = F.broadcast(top.select(F.col("business_id").alias("_id")))
+    candidates = of_type(entities, "business").join(
+        ranked_ids, tstrip("business_id") == F.col("_id"), "left_semi")
+    details = latest_details(candidates).select("business_id", "full_address", "categories")
     return (top.join(details, "business_id")
             .select("business_id", "full_address", "categories", "avg_stars")
             .orderBy("business_id"))
