@@ -66,8 +66,11 @@ def _ingest(spark: SparkSession, tables_dir: str) -> IngestTables:
     return ingest_dump(spark, read_table(spark, tables_dir, "dump_lines"))
 
 
-def _publish(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
-    write_tsv(result, new_output_dir(spark, job))
+def _publish(spark: SparkSession, result: DataFrame, job: str,
+             out_dir: str | None = None) -> DataFrame:
+    """Write the result as tab-separated lines to `out_dir` (which must not exist yet), or to
+    a new folder under the checkpoint folder, and return the result."""
+    write_tsv(result, out_dir or new_output_dir(spark, job))
     return result
 
 
@@ -149,32 +152,36 @@ def dump_reviews_in_city(records: DataFrame, needle: str = "Stanford") -> DataFr
         "user_id", "text")
 
 
-def dump_entity_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dump_entity_counts_job(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     out = dump_entity_counts(_ingest(spark, tables_dir).records())
-    return _publish(spark, out, "dump_entity_counts")
+    return _publish(spark, out, "dump_entity_counts", out_dir)
 
 
 def dump_businesses_at_address_job(spark: SparkSession, tables_dir: str,
-                                   needle: str = "Palo Alto") -> DataFrame:
+                                   needle: str = "Palo Alto",
+                                   out_dir: str | None = None) -> DataFrame:
     out = dump_businesses_at_address(_ingest(spark, tables_dir).records(), needle)
-    return _publish(spark, out, "dump_businesses_at_address")
+    return _publish(spark, out, "dump_businesses_at_address", out_dir)
 
 
-def dump_top_rated_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def dump_top_rated_job(spark: SparkSession, tables_dir: str, k: int = 10,
+                       out_dir: str | None = None) -> DataFrame:
     out = dump_top_rated(_ingest(spark, tables_dir).records(), k)
-    return _publish(spark, out, "dump_top_rated")
+    return _publish(spark, out, "dump_top_rated", out_dir)
 
 
-def dump_top_rated_details_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def dump_top_rated_details_job(spark: SparkSession, tables_dir: str, k: int = 10,
+                               out_dir: str | None = None) -> DataFrame:
     """The flagship job: ingest the dump, rank, join the top k to their details, publish."""
     out = dump_top_rated_details(_ingest(spark, tables_dir).records(), k)
-    return _publish(spark, out, "dump_top_rated_details")
+    return _publish(spark, out, "dump_top_rated_details", out_dir)
 
 
 def dump_reviews_in_city_job(spark: SparkSession, tables_dir: str,
-                             needle: str = "Stanford") -> DataFrame:
+                             needle: str = "Stanford", out_dir: str | None = None) -> DataFrame:
     out = dump_reviews_in_city(_ingest(spark, tables_dir).records(), needle)
-    return _publish(spark, out, "dump_reviews_in_city")
+    return _publish(spark, out, "dump_reviews_in_city", out_dir)
 
 
 # --- manifest reconciliation ---------------------------------------------------------------

@@ -51,3 +51,16 @@ def test_merge_is_idempotent(spark):
 def test_late_files_match_sql(spark, tables):
     d = data_dir(tables)
     assert_same(dj.late_dump_files_job(spark, d), dj.LATE_DUMP_FILES_SQL, d)
+
+
+def test_published_folder_must_be_new(spark):
+    import os
+    import tempfile
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "counts")
+    d = data_dir("sf0.001")
+    rows = [tuple(r) for r in dj.dump_entity_counts_job(spark, d, out_dir=folder).collect()]
+    lines = sorted(r.value for r in spark.read.text(folder).collect())
+    assert lines == sorted(f"{t}\t{n}" for t, n in rows)
+    with pytest.raises(Exception):
+        dj.dump_entity_counts_job(spark, d, out_dir=folder)
