@@ -15,7 +15,13 @@ from reviewlake.schema import HEADER_TYPE
 
 
 def of_type(df: DataFrame, kind: str) -> DataFrame:
-    """Rows of one entity kind; the type must equal `kind` ignoring case, untrimmed."""
+    """Rows of one entity kind; the type must equal `kind` ignoring case, untrimmed.
+
+    On a store written by `write_store`, the test is made on its `kind` partition column, so
+    only that kind's files are read.
+    """
+    if "kind" in df.columns:
+        return df.where(F.col("kind") == F.lit(kind.lower()))
     return df.where(is_kind(kind))
 
 

@@ -40,3 +40,20 @@ def new_output_dir(spark: SparkSession, job: str, base: str | None = None) -> st
 def local_path(path: str) -> str:
     """The file-system path of a local URI, for checks done outside Spark."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+KIND_COLUMN = "kind"
+
+
+def write_store(entities: DataFrame, path: str) -> str:
+    """Write the entity store partitioned by `kind`, the lower-case untrimmed type.
+
+    Jobs select an entity kind by that same rule, so on a store written this way every kind
+    filter becomes a partition filter and reads only that kind's files. Fails if `path`
+    exists.
+    """
+    from pyspark.sql import functions as F
+
+    (entities.withColumn(KIND_COLUMN, F.lower(F.coalesce(F.col("type"), F.lit(""))))
+     .write.mode("errorifexists").partitionBy(KIND_COLUMN).parquet(path))
+    return path

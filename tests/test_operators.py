@@ -175,3 +175,22 @@ def test_address_filter_reaches_the_scan(spark):
     plan = _plan(df)
     assert "StringContains(full_address,Palo Alto)" in plan
     assert "ReadSchema: struct<business_id:string,full_address:string,type:string>" in plan
+
+
+def test_partitioned_store_gives_the_same_answers(spark):
+    from reviewlake.plans import quality, ratings
+    from reviewlake.sources.tables import read_table, write_store
+
+    d = data_dir("odd")
+    flat = read_table(spark, d, "entities")
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    write_store(flat, folder)
+    parted = spark.read.option("basePath", folder).parquet(folder)
+    jobs = [store.top_rated_details, store.reviews_in_city, store.entity_counts,
+            ratings.business_rating_summary, quality.dedupe_reviews]
+    for job in jobs:
+        a = sorted(map(tuple, job(flat).collect()), key=str)
+        b = sorted(map(tuple, job(parted).collect()), key=str)
+        assert a == b, job.__name__
+    plan = _plan(store.top_rated_businesses(parted))
+    assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan
