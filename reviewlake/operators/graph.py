@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.sources.tables import work_root
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(
@@ -50,6 +52,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     `edges` has string columns src and dst. Returns (node, component). Nodes appear only
     through their edges.
     """
+    work_root(edges.sparkSession)
     e = _undirected(edges).checkpoint()
     sig = _signature(e)
     for _ in range(max_rounds):
@@ -75,6 +78,7 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_iter: int = 500,
     are unit-length, the leading singular vectors of A. The authority vector is checkpointed
     every round; convergence is checked every `check_every` rounds on the largest change.
     """
+    work_root(edges.sparkSession)
     e = edges.select("src", "dst", F.col("w").cast("double").alias("w")).persist()
     a = e.select("dst").distinct().select("dst", F.lit(1.0).alias("score"))
 

@@ -15,7 +15,7 @@ from reviewlake.functions import tstrip, valid_date
 from reviewlake.operators.entities import latest_details, of_type, valid_reviews
 from reviewlake.plans.sqlbase import DETAILS_CTE, ENTITY_CTE, VALID_REVIEWS_CTE, with_ctes
 from reviewlake.plans.store import entities_of
-from reviewlake.sources.tables import new_output_dir
+from reviewlake.sources.tables import new_output_dir, work_root
 
 VERSION_FIELDS = ("name", "full_address", "categories", "city", "state", "is_open")
 
@@ -167,6 +167,7 @@ def city_rating_percentiles(entities: DataFrame, min_reviews: int = 5,
         F.col("n") >= min_reviews)
     b = agg.join(latest_details(entities).select("business_id", "city"), "business_id")
     spark = entities.sparkSession
+    work_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Checkpointed so both uses below see the same partition ids, even after a lost executor.
     ranged = b.repartitionByRange(parts, "city", F.desc("mean_stars")).withColumn(
