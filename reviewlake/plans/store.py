@@ -185,7 +185,16 @@ def reviews_in_city(entities: DataFrame, needle: str = "Stanford") -> DataFrame:
     semi join against the matching ids: reviews are never multiplied, and the matching set is
     small enough for adaptive execution to broadcast it.
     """
-    cities = latest_details(entities).select("business_id", "city")
+    business_rows = of_type(entities, "business")
+    if needle:
+        # The trimmed city is a substring of the raw one, so only ids with some row whose raw
+        # city contains the needle can match; that test is pushed to the Parquet scan, and
+        # versions are then reduced only for those ids (all of their rows).
+        candidates = business_rows.where(F.col("city").contains(needle)).select(
+            tstrip("business_id").alias("_id"))
+        business_rows = business_rows.join(
+            candidates, tstrip("business_id") == F.col("_id"), "left_semi")
+    cities = latest_details(business_rows).select("business_id", "city")
     revs = of_type(entities, "review").select(
         tstrip("business_id").alias("business_id"),
         tstrip("user_id").alias("user_id"), tstrip("text").alias("text"))
