@@ -194,3 +194,8 @@ def test_partitioned_store_gives_the_same_answers(spark):
         assert a == b, job.__name__
     plan = _plan(store.top_rated_businesses(parted))
     assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan
+
+
+def test_city_filter_reaches_the_scan(spark):
+    df = store.reviews_in_city_job(spark, data_dir("sf0.001"))
+    assert "StringContains(city,Stanford)" in _plan(df)
