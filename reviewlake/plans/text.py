@@ -166,7 +166,16 @@ FROM one ORDER BY useful DESC, cool DESC, review_id LIMIT 20
 def users_reviewing_both_areas(entities: DataFrame, a: str = "Palo Alto",
                                b: str = "Stanford") -> DataFrame:
     """Users with review rows of businesses in area a and in area b (city contains the text)."""
-    d = latest_details(entities).select(
+    business_rows = of_type(entities, "business")
+    if a and b:
+        # Only ids with some row whose raw city holds either text can be in an area; that test
+        # reaches the Parquet scan, and versions are reduced only for those ids.
+        candidates = business_rows.where(
+            F.col("city").contains(a) | F.col("city").contains(b)).select(
+            tstrip("business_id").alias("_id"))
+        business_rows = business_rows.join(
+            candidates, tstrip("business_id") == F.col("_id"), "left_semi")
+    d = latest_details(business_rows).select(
         "business_id", F.col("city").contains(a).alias("in_a"),
         F.col("city").contains(b).alias("in_b")).where(F.col("in_a") | F.col("in_b"))
     r = of_type(entities, "review").select(
