@@ -64,3 +64,17 @@ def test_published_folder_must_be_new(spark):
     assert lines == sorted(f"{t}\t{n}" for t, n in rows)
     with pytest.raises(Exception):
         dj.dump_entity_counts_job(spark, d, out_dir=folder)
+
+
+def test_late_files_from_names(spark):
+    import datetime as dt
+
+    # Made-up manifest rows: a late file announced twice, a prompt one, and a malformed name.
+    rows = [(1, "dump-2013-01-10-0000-0001.txt", dt.datetime(2013, 1, 14, 23, 0), 5),
+            (1, "dump-2013-01-10-0000-0001.txt", dt.datetime(2013, 1, 20, 1, 0), 5),
+            (2, "dump-2013-01-11-0000-0002.txt", dt.datetime(2013, 1, 11, 6, 0), 3),
+            (3, "dump-2013-02-30-0000-0003.txt", dt.datetime(2013, 3, 1, 6, 0), 3)]
+    files = spark.createDataFrame(
+        rows, "file_id bigint, file_name string, arrived_at timestamp, declared_records bigint")
+    got = {r.file_id: (str(r.covered_day), r.days_late) for r in dj.late_dump_files(files).collect()}
+    assert got == {1: ("2013-01-10", 4), 2: ("2013-01-11", 0), 3: ("None", None)}
