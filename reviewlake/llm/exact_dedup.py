@@ -131,6 +131,14 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> D
                     .alias("kept")))
 
 
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, with all its columns: that of the least id."""
+    kept = duplicates(docs).where("kept").select(F.struct("id", "digest").alias("_row"))
+    digest = F.unhex(F.sha2(normal_text(), 256))
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").alias("id"), digest.alias("digest")))
+    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)
+
+
 def duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents by their text and mark the one that stays.
 

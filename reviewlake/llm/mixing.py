@@ -121,6 +121,20 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         "id", "source", "size", "source_size", "target", F.col("taken").cast("long"))
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+                    epochs: float = 2.0) -> DataFrame:
+    """The mix itself: each document, with all its columns, as many times as it is taken.
+
+    Texts are never cut: one that is taken in part counts as taken if at least half of it is.
+    """
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    copies = mix(rows, weights, share, epochs, id_col="_row").groupBy(F.col("id").alias("_row")).agg(
+        F.max(times).alias("_times")).where("_times > 0")
+    return rows.join(copies, "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+
+
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the documents' sources, weighing 3, 1, 2 in turn, to 150% of all words.
 

@@ -6,13 +6,23 @@ than others (Wang and Manning, "Baselines and Bigrams", 2012).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.linear import WEIGHTS, Sample, descend, scored, sigmoid, training_sample
+from reviewlake.llm.linear import (
+    WEIGHTS,
+    Sample,
+    descend,
+    gram_sets,
+    scored,
+    sigmoid,
+    training_sample,
+)
 from reviewlake.sources.tables import read_table
 
 #: Most labelled documents of either label that the model is fitted on.
@@ -79,6 +89,21 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL,
     return scored(docs, model.score, ["score"], id_col, text)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                  per_label: int = PER_LABEL) -> DataFrame:
+    """The documents, with all their columns, that score below `threshold`; in one scan."""
+    grades = labels.where(~held_out("doc_id")).select(
+        F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("grade"))
+    model = fit(training_sample(docs, grades, per_label, 2))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(s)[0] < threshold
+                                         for s in gram_sets(batch["text"])], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def toxic_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents: (doc_id, held_out, score, predicted), one row per document."""
     found = toxicity(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
