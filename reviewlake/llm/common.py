@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame
 from reviewlake.sources.tables import new_output_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write a table to the session's shared folder and read it back, which ends its lineage."""
-    path = new_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table to the session's shared folder and read it back, which ends its lineage.
+
+    The shuffle files behind it are no longer needed then, and Spark removes them at once.
+    """
+    spark, path = df.sparkSession, new_output_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_slices(column: pa.Array, most: int = 1 << 20
