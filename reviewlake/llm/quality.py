@@ -65,7 +65,7 @@ def fit(sample: Sample, grades: int, tail: int, penalty: float = 1e-6) -> Qualit
         out[WEIGHTS + 1:] = later[1:] * np.exp(raw[1:])
         return out
 
-    at = descend(gradient, np.zeros(WEIGHTS + grades - 1))
+    at = descend(gradient, np.zeros(WEIGHTS + grades - 1), rate=0.1)
     return QualityModel(at[:WEIGHTS], _thresholds(at[WEIGHTS:]), tail)
 
 
