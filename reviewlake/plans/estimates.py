@@ -8,33 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.entities import valid_reviews
-from reviewlake.operators.sketches import frequent_items
 from reviewlake.plans.sqlbase import ENTITY_CTE, VALID_REVIEWS_CTE, with_ctes
 from reviewlake.plans.store import entities_of
 
 
-def approx_distinct_reviewers(entities: DataFrame, rsd: float = 0.005,
-                              exact_below: int = 10000) -> DataFrame:
+def approx_distinct_reviewers(entities: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per business: exact valid review count and an estimate of its distinct reviewers.
 
-    Spark's HyperLogLog++ keeps a fixed buffer per group (about 52 KB at relative standard
-    deviation 0.005), which is wasteful for the many small businesses. So businesses with at
-    most `exact_below` valid reviews are counted exactly from distinct (business, user) pairs,
-    which are shuffled by both columns and so spread even a busy business; only larger ones
-    use the sketch, whose estimate stays within 2% far more often than 95% of the time.
+    One HyperLogLog sketch per business, built where the rows are and merged after the shuffle. It
+    grows with its content up to 2**lg_k bytes, and its standard error is about 1 / sqrt(2**lg_k).
     """
-    v = valid_reviews(entities).select(
-        "business_id", F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"))
-    counts = v.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
-    tagged = v.join(counts, "business_id")
-    small = (tagged.where(F.col("n_reviews") <= exact_below).where(F.col("user_id").isNotNull())
-             .select("business_id", "user_id").distinct()
-             .groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers")))
-    large = tagged.where(F.col("n_reviews") > exact_below).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers"))
-    return counts.join(small.unionByName(large), "business_id", "left").select(
-        "business_id", "n_reviews",
-        F.coalesce("reviewers", F.lit(0)).cast("long").alias("approx_reviewers"))
+    user = F.when(F.col("user_id") != "", F.col("user_id"))
+    return valid_reviews(entities).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k)).alias("approx_reviewers"))
 
 
 def approx_distinct_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,18 +58,20 @@ SELECT star AS stars, length(t_text) AS len FROM vr
 
 
 def heavy_hitter_businesses(entities: DataFrame, phi: float = 0.01,
-                            counters: int = 10000) -> DataFrame:
-    """Businesses with at least a `phi` share of valid reviews, from one bounded-memory pass.
+                            tracked: int = 10000) -> DataFrame:
+    """Businesses with at least a `phi` share of valid reviews, from one pass of bounded memory.
 
-    Estimates are at most N / (counters + 1) below the truth, so with the default counters
-    every business at share >= phi clears the cut at 0.95 * phi, and none below 0.9 * phi can.
+    A frequent-items sketch follows `tracked` businesses while the same aggregate counts all
+    reviews. Its estimates are off by a few reviews in `tracked`, so that the cut at 0.95 * phi
+    keeps every business with a share of phi and none with less than 0.9 * phi.
     """
-    v = valid_reviews(entities).select("business_id")
-    n = v.agg(F.count(F.lit(1))).scalar()
-    cands = frequent_items(v, "business_id", counters)
-    cut = F.lit(phi * 0.95) * n
-    return cands.where(F.col("approx") >= cut).select(
-        "business_id", F.col("approx").alias("approx_reviews"))
+    most = int(1 / (0.9 * phi)) + 1
+    found = valid_reviews(entities).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(business_id, {most}, {max(tracked, most)})").alias("_top"))
+    return found.select("_n", F.explode("_top").alias("_item")).where(
+        F.col("_item.count") >= phi * 0.95 * F.col("_n")).select(
+        F.col("_item.item").alias("business_id"), F.col("_item.count").alias("approx_reviews"))
 
 
 def heavy_hitter_businesses_job(spark: SparkSession, tables_dir: str,
@@ -100,12 +89,17 @@ def sample_reviews_by_stars(entities: DataFrame, fraction: float | dict[int, flo
                             seed: int = 7) -> DataFrame:
     """Keep each valid review row independently with its star value's fraction.
 
-    `sampleBy` draws from a seeded generator per partition, so the same seed over the same
-    stored input gives the same rows.
+    Equal rows are counted and numbered, and a hash of the row, its number and the seed decides. So
+    the same seed and rows give the same sample, however they are stored.
     """
     fr = fraction if isinstance(fraction, dict) else {s: float(fraction) for s in range(1, 6)}
-    v = valid_reviews(entities).select("review_id", "business_id", "user_id", "stars")
-    return v.sampleBy("stars", fr, seed)
+    names = ["review_id", "business_id", "user_id", "stars"]
+    rows = valid_reviews(entities).groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).select(
+        *names, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    share = F.coalesce(*[F.when(F.col("stars") == s, F.lit(float(f))) for s, f in fr.items()],
+                       F.lit(0.0))
+    chance = F.pmod(F.xxhash64(*names, "_copy", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    return rows.where(chance < share).select(*names)
 
 
 def sample_reviews_by_stars_job(spark: SparkSession, tables_dir: str,

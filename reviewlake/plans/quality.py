@@ -58,9 +58,11 @@ def entities_quality_report(entities: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
     )
     # Distinct rows are counted on a SHA-256 digest of each row's JSON (nulls are left out of
-    # it at their fixed positions), so the shuffle carries 32-byte keys, not whole rows.
-    digest = F.sha2(F.to_json(F.struct(*entities.columns)), 256)
-    distinct_rows = entities.agg(F.count_distinct(digest).alias("_distinct"))
+    # it at their fixed positions), so the shuffle carries 32-byte keys, not whole rows. JSON
+    # would cut times to milliseconds, so the load time goes in as microseconds.
+    exact = entities.withColumn("loaded_at", F.unix_micros("loaded_at"))
+    digest = F.sha2(F.to_json(F.struct(*exact.columns)), 256)
+    distinct_rows = exact.agg(F.count_distinct(digest).alias("_distinct"))
     revs = of_type(entities, "review").select(tstrip("review_id").alias("review_id"))
     rev_ids = revs.agg(
         F.count(F.lit(1)).alias("_reviews"),

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -127,50 +127,21 @@ def run_dedupe_reviews(spark: SparkSession, stream: DataFrame, dirs: StreamDirs)
 
 # --- daily counts with late reviews set aside ----------------------------------------------
 
-_DAY_OUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("n", T.LongType()), T.StructField("s", T.LongType()),
-    T.StructField("closed", T.BooleanType()), T.StructField("review_id", T.StringType()),
-    T.StructField("loaded_at", T.TimestampType()),
-])
-_DAY_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.LongType())])
+DAYS_SCHEMA = "day date, n bigint, s bigint"
+NEWEST_SCHEMA = "newest bigint"
+LATE_SCHEMA = "day date, review_id string, loaded_at timestamp"
 
 
-def _day_counter(lateness_ms: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        day = key[0]
-        deadline = int((pd.Timestamp(day) + pd.Timedelta(days=1)).value // 1_000_000) + lateness_ms
-        if state.hasTimedOut:
-            n, s = state.get
-            state.remove()
-            yield pd.DataFrame({"kind": ["day"], "day": [day], "n": [n], "s": [s],
-                                "closed": [True], "review_id": [None], "loaded_at": [None]})
-            return
-        n, s = state.get if state.exists else (0, 0)
-        added = 0
-        late_parts = []
-        for pdf in batches:
-            on_time = pdf["loaded_ms"] < deadline
-            added += int(on_time.sum())
-            s += int(pdf.loc[on_time, "stars"].sum())
-            late = pdf.loc[~on_time, ["review_id", "loaded_at"]]
-            if len(late):
-                late_parts.append(late)
-        if added:
-            n += added
-            state.update((n, s))
-            state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-            yield pd.DataFrame({"kind": ["day"], "day": [day], "n": [n], "s": [s],
-                                "closed": [False], "review_id": [None], "loaded_at": [None]})
-        for late in late_parts:
-            yield pd.DataFrame({
-                "kind": "late", "day": day, "n": 0, "s": 0, "closed": False,
-                "review_id": late["review_id"].values, "loaded_at": late["loaded_at"].values})
-    return update
+def _deadline(lateness_days: int) -> Column:
+    """The end of a day plus the lateness allowed, in milliseconds since 1970 (UTC)."""
+    return (F.unix_date("day").cast("long") + 1 + lateness_days) * 86_400_000
 
 
-DAYS_SCHEMA = "day date, n bigint, s bigint, closed boolean"
-LATE_SCHEMA = "day date, review_id string, loaded_at timestamp"
+def closed_days(spark: SparkSession, dirs: StreamDirs, lateness_days: int = 3) -> DataFrame:
+    """The days whose deadline lies before the newest load time seen, with their on-time counts."""
+    newest = dirs.table("newest", _schema(NEWEST_SCHEMA)).read(spark).agg(F.max("newest")).scalar()
+    return dirs.table("days", _schema(DAYS_SCHEMA)).read(spark).where(
+        _deadline(lateness_days) <= newest).groupBy("day").agg(F.sum("n").alias("n"))
 
 
 def run_daily_review_counts(spark: SparkSession, stream: DataFrame, dirs: StreamDirs,
@@ -178,29 +149,29 @@ def run_daily_review_counts(spark: SparkSession, stream: DataFrame, dirs: Stream
     """Daily valid review counts by review date; reviews loaded after their day's end plus
     `lateness_days` are written to a side table and never counted.
 
-    A custom stateful operator keyed by day keeps (count, star sum) and an event-time timeout
-    at the day's deadline; the watermark follows loaded_at, so a day is closed and its state
-    dropped once the stream has passed the deadline.
+    Lateness follows from a review's own date and load time, so the order in which files arrive
+    doesn't matter and no review is lost. Each micro-batch writes its totals per day, which are
+    summed on reading. `closed_days` tells which days can no longer change.
     """
     v = stream.where(is_kind("review") & valid_star("stars") & (tstrip("business_id") != ""))
     v = v.select(valid_date("review_date").alias("day"), star_int("stars").alias("stars"),
-                 tstrip("review_id").alias("review_id"), "loaded_at",
-                 F.unix_millis("loaded_at").alias("loaded_ms")).where(
+                 tstrip("review_id").alias("review_id"), "loaded_at").where(
         F.col("day").isNotNull())
-    events = v.withWatermark("loaded_at", "0 seconds").groupBy("day").applyInPandasWithState(
-        _day_counter(lateness_days * 86_400_000), _DAY_OUT, _DAY_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
     days = dirs.table("days", _schema(DAYS_SCHEMA))
     late = dirs.table("late_reviews", _schema(LATE_SCHEMA))
+    newest = dirs.table("newest", _schema(NEWEST_SCHEMA))
+    in_time = F.coalesce(F.unix_millis("loaded_at") < _deadline(lateness_days), F.lit(False))
 
     def handle(df: DataFrame, bid: int) -> None:
         df.persist()
-        days.write(df.where(F.col("kind") == "day"), bid)
-        late.write(df.where(F.col("kind") == "late"), bid)
+        days.write(df.where(in_time).groupBy("day").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s")), bid)
+        late.write(df.where(~in_time), bid)
+        newest.write(df.agg(F.max(F.unix_millis("loaded_at")).alias("newest")), bid)
         df.unpersist()
 
-    _start(events, dirs, handle)
-    on_time = days.latest(spark, ["day"]).select("day", "n", "s")
+    _start(v, dirs, handle)
+    on_time = days.read(spark).groupBy("day").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     late_n = late.read(spark).groupBy("day").agg(F.count(F.lit(1)).alias("n_late"))
     j = on_time.join(late_n, "day", "full")
     return j.select(

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("entities", "dump_lines", "dump_files")
+TABLES = ("entities", "dump_lines", "dump_files", "documents", "embeddings")
 
 
 def duck(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -76,7 +76,7 @@ def test_days_close_and_late_reviews_are_set_aside(spark):
     late = sorted(r.review_id for r in spark.read.parquet(f"{dirs.output}/late_reviews").collect())
     assert late == ["r3", "r5"]
     # The last batch (loaded on the 20th) passes both deadlines, so both days are closed.
-    closed = spark.read.parquet(f"{dirs.output}/days").where("closed").collect()
+    closed = jobs.closed_days(spark, dirs).collect()
     assert sorted(r.day.isoformat() for r in closed) == ["2012-01-01", "2012-01-08"]
 
 
@@ -96,3 +96,16 @@ def test_dedupe_emits_each_review_once(spark):
     assert final == {"r1": ("b1", "first", 3), "r2": ("b1", "x", 2), "r3": ("b3", "new", 1)}
     firsts = spark.read.parquet(f"{dirs.output}/first_copies").collect()
     assert sorted((r.review_id, r.batch_id) for r in firsts) == [("r1", 0), ("r2", 0), ("r3", 2)]
+
+
+def test_daily_counts_lose_no_review_loaded_at_one_time(spark):
+    # Made-up rows: five files share a load time, and an older and a late one arrive afterwards.
+    def review(i, loaded):
+        return [_row("review", loaded, business_id="b1", review_id=f"r{i}", stars="4",
+                     review_date="2012-01-01")]
+
+    stream, dirs = _stream(spark, [*[review(i, t(2)) for i in range(5)], review(5, t(9)),
+                                   review(6, t(1))])
+    (day,) = jobs.run_daily_review_counts(spark, stream, dirs).collect()
+    assert (day.n_on_time, day.mean_on_time, day.n_late) == (6, 4.0, 1)
+    assert [r.n for r in jobs.closed_days(spark, dirs).collect()] == [6]
