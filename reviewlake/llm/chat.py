@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.common import stored
@@ -145,8 +145,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
         "block", F.spark_partition_id().cast("long")), "turns")
     parts = rows.drop("text").groupBy("block").applyInPandas(
         _sum_up, "conv_id long, block long, costs array<double>")
-    ways = stored(parts.groupBy("conv_id").applyInPandas(
-        _connect, "conv_id long, block long, start int, end int, last boolean"), "ways")
+    parts = stored(parts.withColumn("_blocks", F.count(F.lit(1)).over(
+        Window.partitionBy("conv_id"))), "parts")
+    total = F.transform(F.slice("costs", 1, 4), lambda cost, state: cost + F.get(
+        F.array(*[F.lit(float(c)) for c in END_COST]), state))
+    alone = parts.where("_blocks = 1").withColumn("_total", total).select(
+        "conv_id", "block", F.lit(0).alias("start"),
+        (F.array_position("_total", F.array_min("_total")) - 1).cast("int").alias("end"),
+        F.lit(True).alias("last"))
+    ways = stored(alone.unionByName(parts.where("_blocks > 1").groupBy("conv_id").applyInPandas(
+        _connect, "conv_id long, block long, start int, end int, last boolean")), "ways")
     known = rows["conv_id"].eqNullSafe(ways["conv_id"]) & (rows["block"] == ways["block"])
     return rows.join(ways, known).drop(ways["conv_id"]).drop(ways["block"]).groupBy(
         "block").applyInPandas(_repair, "conv_id long, block long, place long, turn long, "
