@@ -79,25 +79,12 @@ def union_tagged(parts: Mapping[str, DataFrame], tag_col: str = "source") -> Dat
     return out
 
 
-def enrich(left: DataFrame, right: DataFrame, on: Sequence[str] | str,
-           how: str = "inner", strategy: str | None = None) -> DataFrame:
-    """Equi-join; `strategy` may be a join hint such as 'merge' or 'shuffle_hash'."""
-    if strategy:
-        right = right.hint(strategy)
-    return left.join(right, on, how)
-
-
-def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str,
-           max_broadcast_rows: int | None = None) -> DataFrame:
-    """Inner lookup join of a large table against a small dimension; misses are dropped.
-
-    Without `max_broadcast_rows` the join relies on adaptive execution, which replaces the
-    shuffle with a broadcast when the dimension's measured size is under the broadcast
-    threshold. With it, the dimension's rows are counted first and the broadcast hint is
-    given only when the count is within the bound.
+def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str) -> DataFrame:
+    """Inner join of a table with another one's columns; rows without a match are dropped.
+
+    Adaptive execution replaces the shuffle with a broadcast when the measured size of a side is
+    under the broadcast threshold.
     """
-    if max_broadcast_rows is not None and dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
     return fact.join(dim, on, "inner")
 
 

@@ -1,89 +1,105 @@
 """Jobs over raw dump files: ingest with quarantine, the five questions, audit and upsert.
 
 Every job first ingests the dump lines: it assembles multi-line records in parallel, writes the
-good records as a Parquet table and the rejected ones to a quarantine table, and then answers
-from the written table, so the assembly runs once per job and its lineage is cut there. Jobs
+good and the rejected ones as one Parquet table, partitioned by outcome, and then answers from
+the written table, so the assembly runs once per job and its lineage is cut there. Jobs
 that hand over text results write them as tab-separated lines, without header, to a new folder,
 failing if the folder exists.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions import is_kind, strip, tstrip
-from reviewlake.operators.relational import count_by, matching, one_per_key, top_k
+from reviewlake.operators.relational import (
+    containing,
+    count_by,
+    lookup,
+    matching,
+    one_per_key,
+    sort_by_key,
+    top_k,
+)
 from reviewlake.plans.sqlbase import trim_sql
-from reviewlake.schema import FIELDS, KINDS
-from reviewlake.sources.dump import assemble_records, is_header, split_records, table_lines
+from reviewlake.schema import FIELDS, KINDS, N_FIELDS
+from reviewlake.sources.dump import (
+    Ingested,
+    assemble_records,
+    by_outcome,
+    good_records,
+    is_header,
+    read_lines,
+    rejected_records,
+    table_lines,
+)
 from reviewlake.sources.tables import new_output_dir, read_table
 from reviewlake.sources.tsv import write_tsv
 
 
-@dataclass
-class IngestTables:
-    """Where one ingest run wrote its tables, and readers for them."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def records_path(self) -> str:
-        return f"{self.root}/records"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/quarantine"
+def _ingest_records(assembled: DataFrame, out_dir: str | None) -> Ingested:
+    spark = assembled.sparkSession
+    root = out_dir or new_output_dir(spark, "dump_ingest")
+    outcomes = by_outcome(assembled)
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(root)
+    stored = spark.read.schema(outcomes.schema).parquet(root)
+    return Ingested(good_records(stored), rejected_records(stored))
 
-    def records(self) -> DataFrame:
-        return self.spark.read.parquet(self.records_path)
 
-    def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path)
+def ingest_dump(spark: SparkSession, dump_lines: DataFrame,
+                out_dir: str | None = None) -> Ingested:
+    """Assemble and validate the lines of a `dump_lines` table, and write the outcome.
 
+    One write stores good and rejected records, partitioned by outcome, in a folder that must not
+    exist yet. The result reads from it.
+    """
+    return _ingest_records(assemble_records(table_lines(dump_lines)), out_dir)
 
 
-def ingest_dump(spark: SparkSession, dump_lines: DataFrame,
-                out_dir: str | None = None) -> IngestTables:
-    """Assemble and validate dump lines; write the good records and the quarantine.
+def ingest_text(spark: SparkSession, path: str, out_dir: str | None = None,
+                n_fields: int = N_FIELDS) -> Ingested:
+    """Like `ingest_dump`, for text files; `file_id` is then a file's path.
 
-    Good records are stored as file_id, record_no and the 24 raw fields; rejects as file_id,
-    record_no, first_line, n_fields, reason and record. The folder must not exist yet.
+    `n_fields` 25 loads dumps whose records end in one more separator.
     """
-    root = out_dir or new_output_dir(spark, "dump_ingest")
-    assembled = assemble_records(table_lines(dump_lines)).persist()
-    ing = split_records(assembled)
-    ing.records.write.mode("errorifexists").parquet(f"{root}/records")
-    ing.rejects.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    assembled.unpersist()
-    return IngestTables(spark, root)
+    return _ingest_records(
+        assemble_records(read_lines(spark, path), n_fields=n_fields, count_lines=True), out_dir)
 
 
-def _ingest(spark: SparkSession, tables_dir: str) -> IngestTables:
+def _ingest(spark: SparkSession, tables_dir: str) -> Ingested:
     return ingest_dump(spark, read_table(spark, tables_dir, "dump_lines"))
 
 
 def _publish(spark: SparkSession, result: DataFrame, job: str,
              out_dir: str | None = None) -> DataFrame:
-    """Write the result as tab-separated lines to `out_dir` (which must not exist yet), or to
-    a new folder under the checkpoint folder, and return the result."""
-    write_tsv(result, out_dir or new_output_dir(spark, job))
+    """Compute the result once, write it as tab-separated lines to `out_dir` (which must not exist
+    yet), or to a new folder under the checkpoint folder, and return it."""
+    path = out_dir or new_output_dir(spark, job)
+    result = result.checkpoint()
+    write_tsv(result, path)
     return result
 
 
+def answer_text_files(spark: SparkSession, path: str, question: Callable[[DataFrame], DataFrame],
+                      out_dir: str | None = None, n_fields: int = N_FIELDS) -> DataFrame:
+    """Answer a question, such as `dump_top_rated`, from raw text files and publish the answer."""
+    records = ingest_text(spark, path, n_fields=n_fields).records
+    return _publish(spark, question(records), "text_answer", out_dir)
+
+
 # --- ingest and quarantine -----------------------------------------------------------------
 
 def dump_ingest_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good dump records other than headers, as written to the record table."""
-    return _ingest(spark, tables_dir).records()
+    return _ingest(spark, tables_dir).records
 
 
 def dump_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: rejected records with file, record number, first line and reason."""
-    return _ingest(spark, tables_dir).rejects()
+    return _ingest(spark, tables_dir).rejects
 
 
 # --- the five questions over the dump ------------------------------------------------------
@@ -91,12 +107,12 @@ def dump_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_entity_counts(records: DataFrame) -> DataFrame:
     """Good records per trimmed type, case kept, ordered by type (headers already removed)."""
     typed = records.where(~is_header()).select(tstrip("type").alias("entity_type"))
-    return count_by(typed, ["entity_type"]).orderBy("entity_type")
+    return sort_by_key(count_by(typed, ["entity_type"]), ["entity_type"])
 
 
 def dump_businesses_at_address(records: DataFrame, needle: str = "Palo Alto") -> DataFrame:
     """Trimmed ids of business records whose assembled address contains `needle`."""
-    b = records.where(is_kind("business") & F.col("full_address").contains(needle))
+    b = containing(records.where(is_kind("business")), "full_address", needle)
     return b.select(strip("business_id").alias("business_id"))
 
 
@@ -137,9 +153,9 @@ def dump_top_rated_details(records: DataFrame, k: int = 10) -> DataFrame:
     candidates = records.where(is_kind("business")).join(
         ranked_ids, strip("business_id") == F.col("_id"), "left_semi")
     details = dump_businesses(candidates).select("business_id", "full_address", "categories")
-    return (top.join(details, "business_id")
-            .select("business_id", "full_address", "categories", "avg_stars")
-            .orderBy("business_id"))
+    answer = lookup(top, details, "business_id").select(
+        "business_id", "full_address", "categories", "avg_stars")
+    return sort_by_key(answer, ["business_id"])
 
 
 def dump_reviews_in_city(records: DataFrame, needle: str = "Stanford") -> DataFrame:
@@ -154,33 +170,33 @@ def dump_reviews_in_city(records: DataFrame, needle: str = "Stanford") -> DataFr
 
 def dump_entity_counts_job(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    out = dump_entity_counts(_ingest(spark, tables_dir).records())
+    out = dump_entity_counts(_ingest(spark, tables_dir).records)
     return _publish(spark, out, "dump_entity_counts", out_dir)
 
 
 def dump_businesses_at_address_job(spark: SparkSession, tables_dir: str,
                                    needle: str = "Palo Alto",
                                    out_dir: str | None = None) -> DataFrame:
-    out = dump_businesses_at_address(_ingest(spark, tables_dir).records(), needle)
+    out = dump_businesses_at_address(_ingest(spark, tables_dir).records, needle)
     return _publish(spark, out, "dump_businesses_at_address", out_dir)
 
 
 def dump_top_rated_job(spark: SparkSession, tables_dir: str, k: int = 10,
                        out_dir: str | None = None) -> DataFrame:
-    out = dump_top_rated(_ingest(spark, tables_dir).records(), k)
+    out = dump_top_rated(_ingest(spark, tables_dir).records, k)
     return _publish(spark, out, "dump_top_rated", out_dir)
 
 
 def dump_top_rated_details_job(spark: SparkSession, tables_dir: str, k: int = 10,
                                out_dir: str | None = None) -> DataFrame:
     """The flagship job: ingest the dump, rank, join the top k to their details, publish."""
-    out = dump_top_rated_details(_ingest(spark, tables_dir).records(), k)
+    out = dump_top_rated_details(_ingest(spark, tables_dir).records, k)
     return _publish(spark, out, "dump_top_rated_details", out_dir)
 
 
 def dump_reviews_in_city_job(spark: SparkSession, tables_dir: str,
                              needle: str = "Stanford", out_dir: str | None = None) -> DataFrame:
-    out = dump_reviews_in_city(_ingest(spark, tables_dir).records(), needle)
+    out = dump_reviews_in_city(_ingest(spark, tables_dir).records, needle)
     return _publish(spark, out, "dump_reviews_in_city", out_dir)
 
 
@@ -237,14 +253,14 @@ MERGE_COLUMNS = ("business_id", "user_id", "review_id", "full_address", "city",
 _KEY_OF = {"business": "business_id", "user": "user_id", "review": "review_id"}
 
 
-def _candidates(df: DataFrame, order: list) -> DataFrame:
+def _candidates(df: DataFrame, order: list, source: Column) -> DataFrame:
     kind = F.lower(tstrip("type"))
     key = F.when(kind == "business", tstrip("business_id")).when(
         kind == "user", tstrip("user_id")).when(kind == "review", tstrip("review_id"))
     return df.select(
         kind.alias("kind"), key.alias("entity_key"),
         F.struct(*order, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FIELDS],
-                 ).alias("_order"),
+                 source.cast("long").alias("source_file")).alias("_order"),
     ).where(F.col("kind").isin(*KINDS) & F.col("entity_key").isNotNull()
             & (F.col("entity_key") != ""))
 
@@ -257,33 +273,41 @@ def merge_dump_into_entities(entities: DataFrame, dump_records: DataFrame,
     records of announced files in order of first arrival, file_id and record_no. The last
     candidate of each key is a `max` over that order, aggregated partially before the shuffle,
     so re-applying the same files gives the same table.
+
+    The result has the 24 fields and `loaded_at` (for dump records their file's first arrival), so
+    it can be the store of other jobs and of the next merge. `source_file` names the dump file a
+    row came from.
     """
     arrival = dump_files.groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"))
     store = _candidates(entities, [
         F.lit(0).alias("phase"), F.col("loaded_at").alias("ts"),
-        F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("long").alias("record_no")])
+        F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("long").alias("record_no")],
+        F.col("source_file") if "source_file" in entities.columns else F.lit(None))
     files = dump_records.join(arrival, "file_id")
     dump = _candidates(files, [
         F.lit(1).alias("phase"), F.col("arrived_at").alias("ts"),
-        F.col("file_id"), F.col("record_no")])
+        F.col("file_id"), F.col("record_no")], F.col("file_id"))
     last = store.unionByName(dump).groupBy("kind", "entity_key").agg(
         F.max("_order").alias("_last"))
     return last.select(
         "kind", "entity_key",
-        *[F.col(f"_last.{c}").alias(c) for c in MERGE_COLUMNS],
-        F.col("_last.file_id").alias("source_file"),
-    )
+        *[F.col(f"_last.{c}").alias(c) for c in FIELDS],
+        F.col("_last.ts").alias("loaded_at"), F.col("_last.source_file").alias("source_file"))
 
 
 def merge_dump_into_entities_job(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    """Ingest the dump, upsert it into the store and write the merged table to a new folder."""
+    """Ingest the dump, upsert it into the store and write the whole merged store to a new folder.
+
+    Returns its main columns; other jobs can read the folder as their entity table.
+    """
     ing = _ingest(spark, tables_dir)
-    merged = merge_dump_into_entities(read_table(spark, tables_dir, "entities"), ing.records(),
+    merged = merge_dump_into_entities(read_table(spark, tables_dir, "entities"), ing.records,
                                       read_table(spark, tables_dir, "dump_files"))
     path = out_dir or new_output_dir(spark, "merged_entities")
     merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).select(
+        "kind", "entity_key", *MERGE_COLUMNS, "source_file")
 
 
 # --- SQL statements of the answers, for tests ------------------------------------------------

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import strip
@@ -26,6 +26,10 @@ from reviewlake.schema import FIELDS, HEADER_TYPE, KINDS, N_FIELDS, SEP
 # window partition, so this bounds the work any one task does for one file.
 BLOCK_LINES = 1 << 16
 
+# The most characters one record may have; a file without record ends is refused beyond it, since
+# a record is one value of one row.
+LONGEST_RECORD = 1 << 30
+
 END_WORDS = (*KINDS, HEADER_TYPE)
 
 GOOD = "good"
@@ -42,7 +46,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     `file_id` is the file's path; within a file, (block, pos) is line order: `block` is the
     start of the input split the line was read in and `pos` grows along the split. Only line
-    feeds end a line, and blank lines are kept.
+    feeds end a line, and blank lines are kept. Positions only order the lines: assemble the
+    records with `count_lines` to get line numbers.
     """
     df = spark.read.option("lineSep", "\n").text(path)
     return df.select(
@@ -63,8 +68,11 @@ def table_lines(dump_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     )
 
 
-def ends_record(line, sep: str = SEP, words=END_WORDS):
-    """True when the line ends a record (see module doc)."""
+def ends_record(line: Column, sep: str = SEP, words=END_WORDS, surplus: int = 0) -> Column:
+    """True when the line ends a record (see module doc), after `surplus` trailing separators."""
+    if surplus:
+        tail = sep * surplus
+        line = F.when(line.endswith(tail), F.left(line, F.length(line) - len(tail))).otherwise("")
     parts = F.split(line, _sep_regex(sep), -1)
     last = F.element_at(parts, -1)
     second = F.when(F.size(parts) >= 2, F.element_at(parts, -2))
@@ -76,13 +84,18 @@ def ends_record(line, sep: str = SEP, words=END_WORDS):
 
 
 def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
-                     mode: str = "end") -> DataFrame:
+                     mode: str = "end", count_lines: bool = False,
+                     longest: int = LONGEST_RECORD) -> DataFrame:
     """Glue lines into records and classify them.
 
     Input: (file_id, block, pos, line) from `table_lines` or `read_lines`. One trailing
     carriage return is removed from each line. Output, one row per record that is not made
     only of blank lines: file_id, record_no (from 1 in line order), first_line (the first
-    line's pos), n_fields, status ('good', 'field_count' or 'unfinished') and record.
+    line's pos, or with `count_lines` its number in the file, from 1), n_fields, status ('good',
+    'field_count' or 'unfinished') and record.
+
+    `n_fields` above 24 expects that many separators less one, the surplus ones at the end of the
+    record. A file with more than `longest` characters in blocks without a record end fails the job.
 
     `mode` 'end' closes a record at a line that ends one (see module doc). `mode` 'count'
     closes it once `n_fields - 1` separators have been seen; it cannot recover from a stray
@@ -95,31 +108,43 @@ def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
                    F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
     lined = lines.select("file_id", "block", "pos", clean.alias("line"))
     if mode == "end":
-        weight, period = ends_record(F.col("line"), sep).cast("long"), 1
+        surplus = max(0, n_fields - N_FIELDS)
+        weight = ends_record(F.col("line"), sep, surplus=surplus).cast("long")
+        period = 1
     else:
         weight = (F.size(F.split(F.col("line"), _sep_regex(sep), -1)) - 1).cast("long")
         period = n_fields - 1
     lined = lined.withColumn("w", weight)
 
-    per_block = lined.groupBy("file_id", "block").agg(F.sum("w").alias("block_w"))
+    per_block = lined.groupBy("file_id", "block").agg(
+        F.sum("w").alias("block_w"), F.count(F.lit(1)).alias("block_n"),
+        F.sum(F.length("line")).alias("block_chars"))
     before = Window.partitionBy("file_id").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_block.select(
-        "file_id", "block",
-        F.coalesce(F.sum("block_w").over(before), F.lit(0)).alias("offset"))
-
-    in_block = Window.partitionBy("file_id", "block").orderBy("pos").rowsBetween(
-        Window.unboundedPreceding, -1)
+        "*", F.coalesce(F.sum("block_w").over(before), F.lit(0)).alias("offset"),
+        F.coalesce(F.sum("block_n").over(before), F.lit(0)).alias("lines_before"))
+    endless = F.sum(F.when(F.col("block_w") == 0, F.col("block_chars"))).over(
+        Window.partitionBy("file_id", "offset"))
+    offsets = offsets.select("file_id", "block", "lines_before", F.when(
+        endless > longest, F.raise_error(F.concat(
+            F.lit("no record end within the allowed length in dump file "), F.col("file_id")))
+        .cast("long")).otherwise(F.col("offset")).alias("offset"))
+
+    in_order = Window.partitionBy("file_id", "block").orderBy("pos")
+    in_block = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    number = F.col("lines_before") + F.row_number().over(in_order) if count_lines else F.col("pos")
     numbered = (
         lined.join(offsets, ["file_id", "block"])
         .withColumn("cum", F.col("offset") + F.coalesce(F.sum("w").over(in_block), F.lit(0)))
         .withColumn("rec", F.floor(F.col("cum") / F.lit(period)))
+        .withColumn("number", number)
     )
 
     grouped = numbered.groupBy("file_id", "rec").agg(
         F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("parts"),
         (F.max(F.col("cum") + F.col("w")) >= (F.col("rec") + 1) * period).alias("has_end"),
-        F.min("pos").alias("first_line"),
+        F.min("number").alias("first_line"),
         F.max(F.length(strip(F.col("line")))).alias("widest"),
     )
     record = F.array_join(F.transform("parts", lambda p: p["line"]), "")
@@ -158,21 +183,6 @@ def require_complete(records: DataFrame) -> DataFrame:
     return records
 
 
-def check_arity(records: DataFrame, n_fields: int = N_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """Split assembled records into (good, rejects) by their field count."""
-    ok = F.col("n_fields") == n_fields
-    if "status" in records.columns:
-        ok = ok & (F.col("status") == GOOD)
-    return records.where(ok), records.where(~ok)
-
-
-def to_columns(records: DataFrame, names=FIELDS, sep: str = SEP,
-               keep=("file_id", "record_no")) -> DataFrame:
-    """Split each record into named columns by position, untrimmed; no quotes or escapes."""
-    parts = F.split(F.col("record"), _sep_regex(sep), -1)
-    return records.select(*keep, *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
-
-
 def is_header(type_col: str = "type"):
     return F.lower(strip(F.coalesce(F.col(type_col), F.lit("")))) == F.lit(HEADER_TYPE)
 
@@ -182,23 +192,39 @@ class Ingested:
     """Outcome of loading dump lines: the typed good records and the quarantine."""
 
     records: DataFrame
-    headers: DataFrame
     rejects: DataFrame
 
 
-def split_records(assembled: DataFrame, sep: str = SEP) -> Ingested:
-    """Split assembled records into good non-header records, good headers and rejects.
+def by_outcome(assembled: DataFrame, sep: str = SEP) -> DataFrame:
+    """Good and rejected records in one table, so that one write can store both.
 
-    `records` holds file_id, record_no and the 24 fields; `headers` the good header records;
-    `rejects` holds file_id, record_no, first_line, n_fields, reason and record.
+    `outcome` is 'good', 'type' for good header records, or why a record was rejected. Good
+    records carry the 24 fields and no `record`, rejected ones the other way round. Columns:
+    file_id, record_no, first_line, n_fields, record, the fields, outcome.
     """
-    good, bad = check_arity(assembled)
-    fields = to_columns(good, sep=sep)
-    rejects = bad.select("file_id", "record_no", "first_line", "n_fields",
-                         F.col("status").alias("reason"), "record")
-    return Ingested(fields.where(~is_header()), fields.where(is_header()), rejects)
+    good = F.col("status") == GOOD
+    parts = assembled.withColumn("parts", F.when(good, F.split("record", _sep_regex(sep), -1)))
+    fields = parts.select(
+        "file_id", "record_no", "first_line", "n_fields", "status",
+        F.when(~good, F.col("record")).alias("record"),
+        *[F.get("parts", i).alias(n) for i, n in enumerate(FIELDS)])
+    return fields.withColumn("outcome", F.when(good & is_header(), F.lit(HEADER_TYPE)).otherwise(
+        F.col("status"))).drop("status")
+
+
+def good_records(outcomes: DataFrame) -> DataFrame:
+    """The good records other than headers: file_id, record_no and the 24 fields."""
+    return outcomes.where(F.col("outcome") == GOOD).select("file_id", "record_no", *FIELDS)
+
+
+def rejected_records(outcomes: DataFrame) -> DataFrame:
+    """The quarantine: file_id, record_no, first_line, n_fields, reason and record."""
+    return outcomes.where(F.col("outcome").isin(FIELD_COUNT, UNFINISHED)).select(
+        "file_id", "record_no", "first_line", "n_fields", F.col("outcome").alias("reason"),
+        "record")
 
 
 def ingest_lines(lines: DataFrame, sep: str = SEP) -> Ingested:
-    """Assemble, validate and split dump lines (see `split_records`)."""
-    return split_records(assemble_records(lines, sep), sep)
+    """Assemble and validate dump lines without writing them."""
+    outcomes = by_outcome(assemble_records(lines, sep), sep)
+    return Ingested(good_records(outcomes), rejected_records(outcomes))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reviewlake.functions import is_kind, star_int, tstrip, valid_date, valid_star
 from reviewlake.plans.sqlbase import ENTITY_CTE, VALID_REVIEWS_CTE, with_ctes
 from reviewlake.schema import HEADER_TYPE
-from reviewlake.sources.dump import ingest_lines, table_lines
+from reviewlake.sources.dump import GOOD, assemble_records, by_outcome, table_lines
 from reviewlake.streaming.sinks import BatchTable, run_to_end
 
 
@@ -234,10 +234,9 @@ def run_reviews_in_city(spark: SparkSession, stream: DataFrame, dirs: StreamDirs
 # --- incremental ingest of announced dump files --------------------------------------------
 
 INGESTED_SCHEMA = ("file_id bigint, record_no bigint, arrived_at timestamp, business_id string, "
-                   "user_id string, review_id string, type string, stars string, text string")
+                   "user_id string, review_id string, type string, stars string, text string, "
+                   "first_line bigint, n_fields int, outcome string, record string")
 FILES_SCHEMA = "file_id bigint, arrived_at timestamp"
-REJECTS_SCHEMA = ("file_id bigint, record_no bigint, first_line bigint, n_fields int, "
-                  "reason string, record string")
 
 
 def run_incremental_ingest(spark: SparkSession, announcements: DataFrame, dump_lines: DataFrame,
@@ -245,32 +244,29 @@ def run_incremental_ingest(spark: SparkSession, announcements: DataFrame, dump_l
     """Ingest each announced dump file once, at its earliest announcement.
 
     Each micro-batch takes its announcements, drops files ingested by earlier batches, reads
-    the new files' lines, assembles and validates them, and writes good records, rejects and
-    the list of ingested files under its batch id. Replaying a batch recomputes the same new
+    the new files' lines, assembles and validates them, and writes the records, good and rejected
+    ones told apart by `outcome`, and the list of ingested files under its batch id. The scan of
+    the lines is limited to the range of the new files' ids. Replaying a batch recomputes the same new
     files from the earlier batches' list, so a restart neither loses nor repeats a file.
     """
     files = dirs.table("files", _schema(FILES_SCHEMA))
     records = dirs.table("records", _schema(INGESTED_SCHEMA))
-    rejects = dirs.table("quarantine", _schema(REJECTS_SCHEMA))
 
     def handle(batch: DataFrame, bid: int) -> None:
         earliest = batch.groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"))
         new = earliest.join(files.before(spark, bid).select("file_id"), "file_id", "left_anti")
         new = new.persist()
-        lines = dump_lines.join(new.select("file_id"), "file_id", "left_semi")
-        ing = ingest_lines(table_lines(lines))
-        good = ing.records.join(new, "file_id").select(
-            "file_id", "record_no", "arrived_at", "business_id", "user_id", "review_id",
-            "type", "stars", "text")
-        records.write(good, bid)
-        rejects.write(ing.rejects, bid)
+        least, greatest = new.agg(F.min("file_id"), F.max("file_id")).first()
+        if least is not None:
+            lines = dump_lines.where(F.col("file_id").between(least, greatest)).join(
+                new.select("file_id"), "file_id", "left_semi")
+            records.write(by_outcome(assemble_records(table_lines(lines))).join(new, "file_id"), bid)
         files.write(new, bid)
         new.unpersist()
 
     _start(announcements.select("file_id", "arrived_at"), dirs, handle, mode="append")
-    return records.read(spark).drop("batch_id")
-
-
+    return records.read(spark).where(F.col("outcome") == GOOD).drop(
+        "batch_id", "first_line", "n_fields", "outcome", "record")
 
 
 # --- SQL statements of each job's final table, computed in one batch -----------------------

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from reviewlake.plans import dump_jobs as dj
+from reviewlake.plans import store
+from reviewlake.schema import ENTITY_SCHEMA
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -38,13 +42,16 @@ def test_merge_is_idempotent(spark):
     from reviewlake.sources.tables import read_table
 
     d = data_dir("odd")
-    ing = dj.ingest_dump(spark, read_table(spark, d, "dump_lines"))
-    files = read_table(spark, d, "dump_files")
-    once = dj.merge_dump_into_entities(read_table(spark, d, "entities"), ing.records(), files)
-    # Applying the same delivered records a second time must change nothing.
-    twice = dj.merge_dump_into_entities(read_table(spark, d, "entities"),
-                                        ing.records().unionByName(ing.records()), files)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dj.merge_dump_into_entities_job(spark, d, out_dir=f"{folder}/entities.parquet")
+    once = read_table(spark, folder, "entities")
+    assert set(ENTITY_SCHEMA.fieldNames()) <= set(once.columns)
+    # Merging the same files into the merged store must change nothing.
+    records = dj.ingest_dump(spark, read_table(spark, d, "dump_lines")).records
+    twice = dj.merge_dump_into_entities(once, records, read_table(spark, d, "dump_files"))
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    # Other jobs can read the merged store.
+    assert sum(r.n for r in store.entity_counts_job(spark, folder).collect()) == once.count()
 
 
 @pytest.mark.parametrize("tables", ["sf0.1", "odd"])

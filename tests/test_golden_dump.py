@@ -137,3 +137,49 @@ def test_separator_counting_refuses_a_stray_separator(spark):
     text = GOLDEN.replace("::Great::", "::Gre::at::")
     with pytest.raises(ValueError):
         require_complete(assemble_records(table_lines(_lines(spark, text)), mode="count"))
+
+
+QUESTIONS = [dj.dump_entity_counts, dj.dump_businesses_at_address, dj.dump_top_rated,
+             dj.dump_top_rated_details, dj.dump_reviews_in_city]
+
+
+def _text_file(text: str) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "dump.txt")
+    with open(path, "w") as f:
+        f.write(text)
+    return path
+
+
+def test_questions_answer_text_files(spark):
+    records = ingest_lines(table_lines(_lines(spark, GOLDEN))).records
+    # The same made-up dump with one more separator at the end of every record.
+    ended = GOLDEN.replace("::x\n", "::x::\n").replace("::c23\n", "::c23::\n")
+    for question in QUESTIONS:
+        want = sorted(map(tuple, question(records).collect()))
+        got = dj.answer_text_files(spark, _text_file(GOLDEN), question)
+        assert sorted(map(tuple, got.collect())) == want
+    got = dj.answer_text_files(spark, _text_file(ended), dj.dump_top_rated, n_fields=25)
+    assert list(map(tuple, got.collect())) == list(
+        map(tuple, dj.dump_top_rated(records).collect()))
+
+
+def test_rejects_of_text_files_carry_line_numbers(spark):
+    # Made-up damage: a review text containing the field separator.
+    text = GOLDEN.replace("::Meh::", "::M::eh::")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        rejects = dj.ingest_text(spark, _text_file(text)).rejects.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    number = 1 + next(i for i, x in enumerate(text.split("\n")) if "M::eh" in x)
+    assert [(r.first_line, r.reason) for r in rejects] == [(number, "field_count")]
+
+
+def test_file_without_record_ends_is_named(spark):
+    import pytest
+
+    lines = table_lines(_lines(spark, "made-up line without an end\n" * 9, file_id=77))
+    assert assemble_records(lines).count() == 1
+    with pytest.raises(Exception, match="dump file 77"):
+        assemble_records(lines, longest=100).collect()

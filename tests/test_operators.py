@@ -13,7 +13,6 @@ from reviewlake.operators.entities import businesses, drop_header, of_type, revi
 from reviewlake.operators.relational import (
     containing,
     count_by,
-    enrich,
     lookup,
     matching,
     mean_by,
@@ -24,7 +23,7 @@ from reviewlake.operators.relational import (
 )
 from reviewlake.plans import store
 from reviewlake.schema import ENTITY_SCHEMA, FIELDS
-from reviewlake.sources.dump import check_arity, to_columns
+from reviewlake.sources.dump import by_outcome, good_records, rejected_records
 from reviewlake.sources.tsv import read_tsv, read_tsv_lines, write_tsv
 from tests.conftest import data_dir
 
@@ -100,12 +99,8 @@ def test_union_tagged_fills_missing_columns(spark):
 def test_joins_and_strategies(spark):
     fact = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("z", 4)], "k string, v int")
     dim = spark.createDataFrame([("a", "A"), ("b", "B"), ("b", "B2")], "k string, name string")
-    merged = enrich(fact, dim, "k", strategy="merge")
-    assert merged.count() == 4
-    assert "SortMergeJoin" in _plan(merged)
-    small = lookup(fact, dim, "k", max_broadcast_rows=10)
-    assert "BroadcastHashJoin" in _plan(small)
-    assert small.count() == 4
+    named = sorted(tuple(r) for r in lookup(fact, dim, "k").collect())
+    assert named == [("a", 1, "A"), ("a", 2, "A"), ("b", 3, "B"), ("b", 3, "B2")]
     semi = matching(fact, dim, "k", F.col("name") != "A")
     assert sorted(r.v for r in semi.collect()) == [3]
 
@@ -130,13 +125,13 @@ def test_entity_views_guard_the_star_cast(spark):
 def test_arity_and_columns(spark):
     ok = "::".join(["f"] * 24)
     bad = "::".join(["f"] * 25)
-    recs = spark.createDataFrame([(1, 1, ok, 24), (1, 2, bad, 25)],
-                                 "file_id bigint, record_no bigint, record string, n_fields int")
-    good, rej = check_arity(recs)
-    assert [r.record_no for r in good.collect()] == [1]
-    assert [r.record_no for r in rej.collect()] == [2]
-    cols = to_columns(good).collect()[0]
-    assert cols.votes == "f" and cols.tag == "f"
+    recs = by_outcome(spark.createDataFrame(
+        [(1, 1, 1, ok, 24, "good"), (1, 2, 2, bad, 25, "field_count")],
+        "file_id bigint, record_no bigint, first_line bigint, record string, n_fields int, "
+        "status string"))
+    good = good_records(recs).collect()
+    assert [(r.record_no, r.votes, r.tag) for r in good] == [(1, "f", "f")]
+    assert [(r.record_no, r.record) for r in rejected_records(recs).collect()] == [(2, bad)]
 
 
 def test_tsv_round_trip_and_folder_rule(spark):
