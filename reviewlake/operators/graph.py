@@ -9,6 +9,7 @@ grows. Hub and authority scores are power iterations of two sparse matrix-vector
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,38 +71,70 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         "node", F.coalesce("component", "node").alias("component"))
 
 
-def hits(edges: DataFrame, tol: float = 1e-12, max_iter: int = 500,
-         check_every: int = 5) -> tuple[DataFrame, DataFrame]:
+def _best_mix(overlap: np.ndarray, product: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mix of a few vectors v with the greatest v'Bv / v'v, and that quotient.
+
+    `overlap` holds the vectors' inner products and `product` those with B applied to one side.
+    """
+    length = np.sqrt(np.maximum(np.diag(overlap), 0))
+    scale = np.divide(1.0, length, out=np.zeros_like(length), where=length > 0)
+    size, axes = np.linalg.eigh(overlap * np.outer(scale, scale))
+    basis = axes[:, size > 1e-12] / np.sqrt(size[size > 1e-12])
+    values, mixes = np.linalg.eigh(basis.T @ (product * np.outer(scale, scale)) @ basis)
+    return float(values[-1]), scale * (basis @ mixes[:, -1])
+
+
+def hits(edges: DataFrame, tol: float = 1e-9, max_iter: int = 200) -> tuple[DataFrame, DataFrame]:
     """Hub and authority scores of a weighted bipartite graph (src -> dst, weight w).
 
-    Iterates a <- normalize(A^T A a) from a = 1; hubs are normalize(A a) at the end. Both
-    are unit-length, the leading singular vectors of A. The authority vector is checkpointed
-    every round; convergence is checked every `check_every` rounds on the largest change.
+    Both are unit-length, the leading singular vectors of A. The authorities are the leading
+    eigenvector x of B = A'A, found by the locally optimal conjugate gradient method: each round
+    takes the best mix of x, its residual r = Bx - qx and the last step p, which converges much
+    faster than repeated multiplication when the two greatest singular values are close. Vectors
+    stay in a table, checkpointed every round; only their 3 x 3 inner products reach the driver.
+    Fails if the residual is still above `tol` times the eigenvalue q after `max_iter` rounds.
     """
     work_root(edges.sparkSession)
     e = edges.select("src", "dst", F.col("w").cast("double").alias("w")).persist()
-    a = e.select("dst").distinct().select("dst", F.lit(1.0).alias("score"))
-
-    def normalize(v: DataFrame, key: str) -> DataFrame:
-        norm = v.select(F.sqrt(F.sum(F.col("score") * F.col("score")))).scalar()
-        return v.select(key, (F.col("score") / norm).alias("score"))
 
     def hubs_from(auth: DataFrame) -> DataFrame:
         return e.join(auth, "dst").groupBy("src").agg(
             F.sum(F.col("w") * F.col("score")).alias("score"))
 
-    for i in range(1, max_iter + 1):
-        h = hubs_from(a)
-        a_new = e.join(h, "src").groupBy("dst").agg(
-            F.sum(F.col("w") * F.col("score")).alias("score"))
-        a_new = normalize(a_new, "dst").checkpoint()
-        if i % check_every == 0:
-            diff = a_new.join(a.withColumnRenamed("score", "old"), "dst").agg(
-                F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-            if diff is not None and diff < tol:
-                a = a_new
-                break
-        a = a_new
-    hub = normalize(hubs_from(a), "src").checkpoint()
+    def multiplied(v: DataFrame, name: str) -> DataFrame:
+        return e.join(hubs_from(v), "src").groupBy("dst").agg(
+            F.sum(F.col("w") * F.col("score")).alias(name))
+
+    start = e.select("dst").distinct().select("dst", F.lit(1.0).alias("x"))
+    state = start.join(multiplied(start.withColumnRenamed("x", "score"), "bx"), "dst").select(
+        "*", F.lit(0.0).alias("p"), F.lit(0.0).alias("bp")).checkpoint()
+    q, size = state.agg(F.sum(F.col("x") * F.col("bx")) / F.sum(F.col("x") * F.col("x")),
+                        F.sqrt(F.sum(F.col("x") * F.col("x")))).first()
+    names = ("x", "r", "p")
+    for _ in range(max_iter):
+        if q is None:
+            break
+        state = state.withColumn("r", F.col("bx") - q * F.col("x"))
+        if state.agg(F.sqrt(F.sum(F.col("r") * F.col("r")))).first()[0] <= tol * q * size:
+            break
+        state = state.join(multiplied(state.select("dst", F.col("r").alias("score")), "br"),
+                           "dst").checkpoint()
+        sums = np.array(state.agg(*[F.sum(F.col(a) * F.col(kind + b)) for kind in ("", "b")
+                                    for a in names for b in names]).first()).reshape(2, 3, 3)
+        q, (cx, cr, cp) = _best_mix(sums[0], (sums[1] + sums[1].T) / 2)
+        size = 1.0
+        step = {k: float(cr) * F.col(k + "r") + float(cp) * F.col(k + "p") for k in ("", "b")}
+        state = state.select("dst", (float(cx) * F.col("x") + step[""]).alias("x"),
+                             (float(cx) * F.col("bx") + step["b"]).alias("bx"),
+                             step[""].alias("p"), step["b"].alias("bp"))
+    else:
+        raise RuntimeError("hub scores did not converge")
+
+    def scores(v: DataFrame, key: str) -> DataFrame:
+        norm = v.agg(F.sqrt(F.sum(F.col("score") * F.col("score")))).first()[0]
+        return v.select(key, (F.abs("score") / norm).alias("score"))
+
+    authorities = scores(state.select("dst", F.col("x").alias("score")), "dst").checkpoint()
+    hubs = scores(hubs_from(authorities), "src").checkpoint()
     e.unpersist()
-    return hub, a
+    return hubs, authorities

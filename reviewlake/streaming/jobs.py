@@ -7,14 +7,11 @@ it again with the same checkpoint folder resumes where the previous run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlake.functions import is_kind, star_int, tstrip, valid_date, valid_star
 from reviewlake.plans.sqlbase import ENTITY_CTE, VALID_REVIEWS_CTE, with_ctes
@@ -96,33 +93,29 @@ DEDUPE_SCHEMA = ("review_id string, business_id string, user_id string, stars st
 def run_dedupe_reviews(spark: SparkSession, stream: DataFrame, dirs: StreamDirs) -> DataFrame:
     """Pass on one row per review id: its first copy (least loaded_at, then least fields).
 
-    The first copy is a `min` kept in the state store, so copies within one micro-batch are
-    resolved by the same rule as copies across batches, and copies_seen counts every copy.
-    Each micro-batch's timestamp (kept in the offset log, so a replayed batch has the same
-    one) is tracked per id as first and last seen: ids whose first and last batch are this
-    one are appended to `first_copies` exactly once, while `review_copies` keeps the latest
-    copy count of every id. The returned table is the latter.
+    Each micro-batch writes its first copy and its number of copies of each id to `review_copies`,
+    which are combined on reading, so texts stay in the output table and no operator state holds
+    them. Ids that no earlier batch has seen are also written to `first_copies`, once.
     """
-    r = stream.where(is_kind("review") & (tstrip("review_id") != "")).withColumn(
-        "_batch_ts", F.current_timestamp())
-    first = F.min(F.struct("loaded_at", *[tstrip(c).alias(c) for c in
-                                          ("business_id", "user_id", "stars", "text")]))
-    agg = r.groupBy(tstrip("review_id").alias("review_id")).agg(
-        first.alias("f"), F.count(F.lit(1)).alias("copies_seen"),
-        F.min("_batch_ts").alias("_first_batch"), F.max("_batch_ts").alias("_last_batch"))
-    out = agg.select("review_id", "f.business_id", "f.user_id", "f.stars", "f.text",
-                     "f.loaded_at", "copies_seen", "_first_batch", "_last_batch")
+    fields = ("business_id", "user_id", "stars", "text")
+    r = stream.where(is_kind("review") & (tstrip("review_id") != "")).select(
+        *[tstrip(c).alias(c) for c in ("review_id", *fields)], "loaded_at")
     copies = dirs.table("review_copies", _schema(DEDUPE_SCHEMA))
     firsts = dirs.table("first_copies", _schema(DEDUPE_SCHEMA))
 
+    def first_copy(df: DataFrame, count: Column) -> DataFrame:
+        return df.groupBy("review_id").agg(
+            F.min(F.struct("loaded_at", *fields)).alias("f"), count.alias("copies_seen")).select(
+            "review_id", *[f"f.{c}" for c in fields], "f.loaded_at", "copies_seen")
+
     def handle(df: DataFrame, bid: int) -> None:
-        df.persist()
-        copies.write(df, bid)
-        firsts.write(df.where(F.col("_first_batch") == F.col("_last_batch")), bid)
-        df.unpersist()
+        copies.write(first_copy(df, F.count(F.lit(1))), bid)
+        rows = copies.read(spark)
+        seen = rows.where(F.col("batch_id") < bid).select("review_id")
+        firsts.write(rows.where(F.col("batch_id") == bid).join(seen, "review_id", "left_anti"), bid)
 
-    _start(out, dirs, handle)
-    return copies.latest(spark, ["review_id"])
+    _start(r, dirs, handle, mode="append")
+    return first_copy(copies.read(spark), F.sum("copies_seen"))
 
 
 # --- daily counts with late reviews set aside ----------------------------------------------
@@ -182,53 +175,47 @@ def run_daily_review_counts(spark: SparkSession, stream: DataFrame, dirs: Stream
 
 # --- reviews of matching businesses, as loaded ---------------------------------------------
 
-_CITY_OUT = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("text", T.StringType()),
-    T.StructField("business_id", T.StringType()), T.StructField("loaded_at", T.TimestampType()),
-])
-_CITY_STATE = T.StructType([T.StructField("matched", T.BooleanType())])
-
-
-def _city_matcher():
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        matched = state.get[0] if state.exists else False
-        pdf = pdf.sort_values(["loaded_us", "is_review", "full_address", "categories", "city"],
-                              kind="mergesort")
-        flag = pdf["match"].where(~pdf["is_review"])
-        status = flag.ffill().fillna(matched).astype(bool)
-        emit = pdf[pdf["is_review"] & status]
-        business_rows = pdf[~pdf["is_review"]]
-        if len(business_rows):
-            matched = bool(business_rows["match"].iloc[-1])
-        state.update((matched,))
-        yield pd.DataFrame({"user_id": emit["user_id"].values, "text": emit["text"].values,
-                            "business_id": emit["business_id"].values,
-                            "loaded_at": emit["loaded_at"].values})
-    return update
+VERSIONS_SCHEMA = ("business_id string, loaded_at timestamp, full_address string, "
+                   "categories string, city string")
+MATCHES_SCHEMA = "user_id string, text string, business_id string, loaded_at timestamp"
 
 
-MATCHES_SCHEMA = "user_id string, text string, business_id string, loaded_at timestamp"
+def _matching_spans(versions: DataFrame, needle: str) -> DataFrame:
+    """The spans of load time, from `since` and before `until`, in which a business matches."""
+    last = versions.groupBy("business_id", "loaded_at").agg(
+        F.max(F.struct("full_address", "categories", "city")).alias("v"))
+    following = F.lead("loaded_at").over(Window.partitionBy("business_id").orderBy("loaded_at"))
+    spans = last.select("business_id", F.col("loaded_at").alias("since"), following.alias("until"),
+                        F.col("v.city").contains(needle).alias("matches"))
+    return spans.where("matches").drop("matches")
 
 
 def run_reviews_in_city(spark: SparkSession, stream: DataFrame, dirs: StreamDirs,
                         needle: str = "Stanford") -> DataFrame:
     """Emit review rows of businesses that, at the review's load time, are in a matching city.
 
-    A stateful operator keyed by business id keeps whether the business currently matches;
-    within a micro-batch its rows are replayed in load order, business rows first on ties.
+    Each micro-batch first adds its business rows to a table of business versions, and then joins
+    its reviews to the spans in which their business matches. Business rows count before reviews
+    of the same load time.
     """
     rows = stream.where(is_kind("business") | is_kind("review")).select(
-        tstrip("business_id").alias("business_id"), is_kind("review").alias("is_review"),
-        tstrip("city").contains(needle).alias("match"),
-        tstrip("full_address").alias("full_address"), tstrip("categories").alias("categories"),
-        tstrip("city").alias("city"), tstrip("user_id").alias("user_id"),
-        tstrip("text").alias("text"), "loaded_at", F.unix_micros("loaded_at").alias("loaded_us"))
-    out = rows.groupBy("business_id").applyInPandasWithState(
-        _city_matcher(), _CITY_OUT, _CITY_STATE, "append", GroupStateTimeout.NoTimeout)
-    table = dirs.table("matches", _schema(MATCHES_SCHEMA))
-    _start(out, dirs, lambda df, bid: table.write(df, bid), mode="append")
-    return table.read(spark).drop("batch_id")
+        is_kind("review").alias("is_review"), "loaded_at",
+        *[tstrip(c).alias(c) for c in ("business_id", "full_address", "categories", "city",
+                                       "user_id", "text")])
+    versions = dirs.table("business_versions", _schema(VERSIONS_SCHEMA))
+    matches = dirs.table("matches", _schema(MATCHES_SCHEMA))
+
+    def handle(df: DataFrame, bid: int) -> None:
+        df.persist()
+        versions.write(df.where(~F.col("is_review")), bid)
+        spans = _matching_spans(versions.before(spark, bid + 1), needle)
+        inside = (F.col("loaded_at") >= F.col("since")) & (
+            F.col("until").isNull() | (F.col("loaded_at") < F.col("until")))
+        matches.write(df.where("is_review").join(spans, "business_id").where(inside), bid)
+        df.unpersist()
+
+    _start(rows, dirs, handle, mode="append")
+    return matches.read(spark).drop("batch_id")
 
 
 # --- incremental ingest of announced dump files --------------------------------------------

@@ -72,6 +72,17 @@ def test_hits_match_svd(spark, tables):
         assert abs(got[("business", b)] - want) <= max(1e-6, 1e-4 * want)
 
 
+def test_hits_tell_close_businesses_apart(spark):
+    from reviewlake.operators.graph import hits
+
+    # Made-up links: two separate businesses, reviewed 1,000 and 999 times by one user each.
+    links = spark.createDataFrame([("u1", "b1", 1000), ("u2", "b2", 999)],
+                                  "src string, dst string, w int")
+    for scores in hits(links):
+        assert [round(r.score, 6) for r in scores.orderBy(scores.columns[0]).collect()] == [1, 0]
+    assert [s.count() for s in hits(links.where("w < 0"))] == [0, 0]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_co_review_pairs_match_self_join(spark, tables):
     d = data_dir(tables)
