@@ -26,6 +26,8 @@ BEFORE = {(0, 1): (), (0, 2): (), (0, 3): (2,), (1, 2): (), (1, 3): (2,), (2, 3)
 AT_END = {0: (), 1: (2, 3), 2: (3,), 3: ()}
 END_COST = np.array([INSERT * len(AT_END[s]) for s in range(4)])
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+#: A stretch holds at most two to this power turns.
+STRETCH_BITS = 16
 
 
 def _costs() -> np.ndarray:
@@ -141,8 +143,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
         .alias("role"), "text", F.monotonically_increasing_id().alias("row"))
     rows = stored(rows, "turns")
     order = [F.col("conv_id").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("row")]
-    rows = stored(rows.repartitionByRange(*order).withColumn(
-        "block", F.spark_partition_id().cast("long")), "turns")
+    rows = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "block", F.shiftright(F.monotonically_increasing_id(), STRETCH_BITS)), "turns")
     parts = rows.drop("text").groupBy("block").applyInPandas(
         _sum_up, "conv_id long, block long, costs array<double>")
     parts = stored(parts.withColumn("_blocks", F.count(F.lit(1)).over(

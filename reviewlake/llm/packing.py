@@ -32,14 +32,32 @@ END_ID = 1
 CLASS_WIDTH = 8
 
 
-def read_encoding(path: str) -> object:
-    """The byte-level BPE encoding of a file of ranks (a base64 token and its id per line)."""
-    import tiktoken
+class TextEncoder:
+    """Token ids of whole texts by the byte-level BPE vocabulary in a folder.
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
-                             special_tokens=SPECIAL)
+    The vocabulary is read once, where the encoder is made, and travels with it. Its file of ranks
+    (a base64 token and its id per line) serves the fast encoder, whose pattern matcher gives up on
+    runs of very many spaces; such texts go to the slower one that the JSON file describes.
+    """
+
+    def __init__(self, folder: str) -> None:
+        import tiktoken
+
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, lines)}
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as description:
+            self.description = description.read()
+        self.fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
+                                      special_tokens=SPECIAL)
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_str(self.description)
+            return slow.encode(text, add_special_tokens=False).ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, id_col: str = "doc_id",
@@ -49,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, id_col: str
 
     Also numbers each length class within the task: `part`, `class` and `rank`.
     """
-    encoding = read_encoding(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    encoder = TextEncoder(tokenizer_dir)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), [0] * (capacity // CLASS_WIDTH + 1)
@@ -57,8 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, id_col: str
             for first in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(first, 256), []
                 for i, body in enumerate(part["text"].to_pylist()):
-                    ids = np.array(encoding.encode(body or "", allowed_special="all")
-                                   + [END_ID], "<u4")
+                    ids = np.array(encoder.ids(body or "") + [END_ID], "<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         kind = (len(piece) - 1) // CLASS_WIDTH

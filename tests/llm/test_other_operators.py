@@ -60,8 +60,10 @@ def cheapest(roles):
     return best
 
 
-def test_chats_are_repaired_at_least_cost(spark):
-    # Made-up chat turns.
+@pytest.mark.parametrize("bits", [1, 16])
+def test_chats_are_repaired_at_least_cost(spark, monkeypatch, bits):
+    # Made-up chat turns; with one bit, conversations are repaired in stretches of two turns.
+    monkeypatch.setattr(chat, "STRETCH_BITS", bits)
     rng, rows = np.random.default_rng(3), []
     for conv in range(40):
         for turn in range(1 + conv % 6):

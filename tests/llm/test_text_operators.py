@@ -131,6 +131,13 @@ def test_packing_is_an_exact_round_trip(docs):
     assert packing.pack(docs.limit(0), folder).count() == 0
 
 
+def test_packing_takes_texts_with_very_many_spaces(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pieces = packing.pack(docs, os.environ["TOKENIZER_DIR"])
+    assert pieces.agg(F.sum("length"), F.max("doc_tokens")).first() == (1_000_002, 1_000_002)
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made-up texts: word stems tell the grades apart, in endings that are not all in training."""
