@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,63 @@ from pyspark.sql import functions as F
 
 from reviewlake.sources.tables import read_table
 
-#: Short notices by which works name their licence, by SPDX identifier where there is one.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "all-rights-reserved": "All rights reserved.",
+GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {0} as published by the Free Software Foundation, either version {1} of the License, or (at your
+option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+GNU {0} for more details. You should have received a copy of the GNU {0} along with this program. If not,
+see <https://www.gnu.org/licenses/>."""
+GNU_NAMES = {"AGPL": "Affero General Public License", "GPL": "General Public License",
+             "LGPL": "Lesser General Public License", "GFDL": "Free Documentation License"}
+CC_NAMES = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+#: Headers of source files and short notices by which works name their licence.
+NOTICES = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", """Licensed under the Apache License,
+        Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
+        License for the specific language governing permissions and limitations under the License."""),
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license.",
+                     "Use of this source code is governed by a BSD-style license that can be found in the "
+                     "LICENSE file."),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 License.",),
+    "EPL-1.0": ("This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License v1.0 which accompanies this distribution.",),
+    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "The MIT License (MIT)",
+            "Use of this source code is governed by an MIT-style license that can be found in the LICENSE "
+            "file."),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+                "copy of the MPL was not distributed with this file, You can obtain one at "
+                "http://mozilla.org/MPL/2.0/."),
+    "OFL-1.1": ("This Font Software is licensed under the SIL Open Font License, Version 1.1.",),
+    "all-rights-reserved": ("All rights reserved.",),
 }
 TOKEN = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
+def standard_templates() -> dict[str, list[str]]:
+    """Full texts, file headers and short notices of licences, by SPDX identifier where there is one."""
+    known = defaultdict(list, {name: list(texts) for name, texts in NOTICES.items()})
+    for file in resources.files("reviewlake.llm").joinpath("licence_texts").iterdir():
+        name = file.name.removesuffix(".txt")
+        known[name] += [file.read_text("utf-8"), f"SPDX-License-Identifier: {name}"]
+        family, *parts = name.split("-")
+        version = parts.pop() if parts else ""
+        if family in GNU_NAMES:
+            known[name] += [GNU.format(GNU_NAMES[family], version.removesuffix(".0")),
+                            f"This work is licensed under the GNU {GNU_NAMES[family]}, version "
+                            f"{version.removesuffix('.0')}."]
+        elif family == "CC":
+            words = "-".join(CC_NAMES[part] for part in parts)
+            known[name] += [f"Licensed under CC {'-'.join(parts)} {version}.",
+                            f"This work is licensed under a Creative Commons {words} {version} "
+                            "International License."]
+    return dict(known)
+
+
 def bigrams(text: str) -> Counter:
     """Word pairs of the lower-case text without punctuation, counted; starts and ends count."""
     words = ["", *TOKEN.findall(text.lower().replace("licence", "license")), ""]
@@ -40,9 +83,10 @@ def bigrams(text: str) -> Counter:
 class Templates:
     """Licence templates, indexed by bigram and ordered by size."""
 
-    def __init__(self, texts: Mapping[str, str], least: float) -> None:
+    def __init__(self, texts: Mapping[str, str | Sequence[str]], least: float) -> None:
         self.least = least
-        self.grams = {name: bigrams(text) for name, text in texts.items()}
+        self.grams = {(name, i): bigrams(text) for name, some in texts.items()
+                      for i, text in enumerate([some] if isinstance(some, str) else some)}
         self.size = {name: g.total() for name, g in self.grams.items()}
         self.having = defaultdict(set)
         for name, grams in self.grams.items():
@@ -63,7 +107,7 @@ class Templates:
                 continue
             dice = 2 * (grams & self.grams[name]).total() / (size + other)
             if dice >= self.least and (found is None or dice > found[1]):
-                found = name, dice
+                found = name[0], dice
         return found
 
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float]]:
@@ -78,14 +122,14 @@ class Templates:
                     yield a, b, *found
 
 
-def licence_notices(docs: DataFrame, templates: Mapping[str, str] | None = None,
+def licence_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None,
                     least: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Find licence notices in whole texts.
 
     Returns one row per notice: id, start and end (characters), licence and dice, the coefficient,
     at least `least`. Null and empty texts have none; repeated rows are scanned as often.
     """
-    known = Templates(TEMPLATES if templates is None else templates, least)
+    known = Templates(standard_templates() if templates is None else templates, least)
     names = ["id", "start", "end", "licence", "dice"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

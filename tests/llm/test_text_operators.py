@@ -182,3 +182,14 @@ def test_licence_notices(spark):
     assert {(r.id, r.licence) for r in found} == {(1, "MIT"), (5, "all-rights-reserved"),
                                                   (6, "Apache-2.0")}
     assert all(rows[r.id - 1][1][r.start:r.end].strip() for r in found)
+
+
+def test_licence_texts_and_headers_are_known():
+    known = licences.standard_templates()
+    found = licences.Templates(known, 0.8)
+    for name, texts in known.items():
+        for text in texts:
+            # A made-up owner before each real text.
+            notices = list(found.scan(f"Copyright 2020 Foo\n\n{' '.join(text.split())}\n"))
+            assert name in {n for _, _, n, _ in notices}, text[:80]
+    assert len(known["MIT"][-2].split()) > 150 and len(known["GPL-3.0"][0].split()) > 5000
