@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -193,3 +194,32 @@ def test_licence_texts_and_headers_are_known():
             notices = list(found.scan(f"Copyright 2020 Foo\n\n{' '.join(text.split())}\n"))
             assert name in {n for _, _, n, _ in notices}, text[:80]
     assert len(known["MIT"][-2].split()) > 150 and len(known["GPL-3.0"][0].split()) > 5000
+
+
+@pytest.mark.parametrize("text, name", [
+    ("Copyright 2020 Foo. All rights reserved.", "all-rights-reserved"),
+    ("Copyright 2020 Foo Inc. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"),
+    ("We wrote this at home and it is\nreleased under the\nMIT License. Have fun with it.", "MIT")])
+def test_licence_notices_share_lines_with_other_words(text, name):
+    # Made-up texts around real notices.
+    found = licences.Templates(licences.standard_templates(), 0.8)
+    assert [n for _, _, n, _ in found.scan(text)] == [name]
+    longer = f"{'some other words ' * 50}{text}{' and more of them' * 50}"
+    assert [n for _, _, n, _ in found.scan(longer)] == [name]
+
+
+def test_licence_runs_match_all_runs():
+    # Made-up texts of few different words, so that many runs are nearly alike.
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        template, text = (list("abcde"[i] for i in rng.integers(0, 5, n)) for n in (rng.integers(1, 9), 25))
+        def grams(run):
+            return Counter(zip(["", *run], [*run, ""]))
+        want = max(2 * (grams(text[a:b]) & grams(template)).total() / (b - a + len(template) + 2)
+                   for a in range(25) for b in range(a + 1, 26))
+        found = list(licences.Templates({"x": " ".join(template)}, 0.8).scan(" ".join(text)))
+        assert bool(found) == (want >= 0.8)
+        for a, b, _, dice in found:
+            run = " ".join(text)[a:b].split()
+            assert dice == 2 * (grams(run) & grams(template)).total() / (len(run) + len(template) + 2)
