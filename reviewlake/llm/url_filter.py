@@ -33,9 +33,11 @@ class Rule:
 
 RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"),
          Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
-CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
 REDIRECT = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)"""
-            r"""[^>]*\bcontent\s*=\s*["'][^"'>]*\burl\s*=\s*([^"'\s>]+)""")
+            r"""[^>]*\bcontent\s*=\s*["'][^"'>]*?\burl\s*=\s*["']?\s*([^"'\s>]+)""")
+SITE, SCHEME = r"^([^:/?#]+://[^/?#]*)", "^[A-Za-z][A-Za-z0-9+.-]*:"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -66,13 +68,52 @@ def canonical_address(url: Column) -> Column:
                     F.regexp_replace(path, "/+$", ""), query)
 
 
+def _without_dots(address: Column) -> Column:
+    """The address with the '.' and '..' segments of its path carried out."""
+    path = F.regexp_replace(url_parts(address)[1], r"(/\.\.?)$", "$1/")
+    kept = F.aggregate(
+        F.split(F.substring(path, 2, F.length(path)), "/"), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.when(path.rlike(r"/\.\.?/"), F.concat(
+        F.regexp_extract(address, SITE, 1), F.lit("/"), F.array_join(kept, "/"),
+        F.regexp_extract(address, r"^[^?#]*(.*)", 1))).otherwise(address)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The address that a link's target names, seen from the address `base`.
+
+    Empty if the target is, or has a scheme without '://' (such as 'mailto:'), or is relative to a
+    base without '://'.
+    """
+    def joined(link: Column) -> Column:
+        target, base = link["target"], link["base"]
+        site = F.regexp_extract(base, SITE, 1)
+        folder = F.regexp_extract(base, SITE + "([^?#]*/)", 2)
+        return (
+            F.when(target.rlike(SCHEME + "//"), target)
+            .when((target == "") | (site == "") | target.rlike(SCHEME), "")
+            .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^([^:]+:)", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(F.regexp_extract(base, "^([^?#]*)", 1), target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(base, "^([^#]*)", 1), target))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
+
+    # A transformed array of one element computes each step once, however often the next one uses it.
+    link = F.array(F.struct(target.alias("target"), base.alias("base")))
+    return F.transform(F.transform(link, joined), _without_dots)[0]
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Equivalent addresses (source, target): of the page's redirect and canonical link, and of
-    each address and its canonical spelling."""
-    link = F.explode(F.array(*[F.regexp_extract(F.coalesce(html, F.lit("")), pattern, 1)
-                               for pattern in (CANONICAL, REDIRECT)]))
-    named = pages.select(F.col(url).alias("source"), link.alias("target")).where(
-        F.col("target").contains("://"))
+    each address and its canonical spelling. Relative links are resolved as browsers do."""
+    body = F.coalesce(F.col(html), F.lit(""))
+    link = F.explode(F.array(*[F.regexp_extract(body, pattern, 1) for pattern in (CANONICAL, REDIRECT)]))
+    source = F.coalesce(F.col(url), F.lit(""))
+    base = resolved(F.regexp_extract(body, BASE, 1), source)
+    named = pages.select(F.col(url).alias("source"), F.when(base == "", source).otherwise(base).alias("base"),
+                         link.alias("target")).where("target != ''").select(
+        "source", resolved(F.col("target"), F.col("base")).alias("target")).where("target != ''")
     return named.unionByName(pages.select(F.col(url).alias("source"),
                                           canonical_address(F.col(url)).alias("target"))
                              ).unionByName(named.select(

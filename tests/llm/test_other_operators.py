@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -51,6 +52,32 @@ def test_decisions_reach_other_addresses(spark):
     assert {r.verdict for r in alone} == {"block"}
 
 
+@pytest.mark.parametrize("html", [
+    '<link rel="canonical" href="/de/new">', '<link rel="canonical" href="//example.com/de/x">',
+    '<link rel="canonical" href="../de/./new?a=http://y.org/">',
+    """<meta http-equiv="refresh" content="0; url='http://example.com/de/x'">""",
+    """<meta http-equiv="refresh" content="0; url=/de/go?url=/en/">""",
+    '<base href="/de/"><link rel="canonical" href="new">'])
+def test_decisions_reach_pages_with_relative_and_quoted_links(spark, html):
+    # Made-up pages; a rule blocks the target of the first one's link.
+    rows = [(1, "http://example.com/a/old", html), (2, "http://example.com/a/other", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert found == {1: "block", 2: "allow"}
+
+
+def test_targets_are_resolved_like_urljoin(spark):
+    bases = ["http://a.org/b/c/d?q=/x/#f", "https://a.org", "http://a.org/"]
+    targets = ["g", "./g", "g/", "/g", "//h.org/g", "?y", "g?y=1/../2", "..", "../", "../g", "../..", "../../g",
+               "../../../g", "g/./h", "g/../h", ".", "./", "g;x=1/../y", "..g", "g.."]
+    pairs = spark.createDataFrame([(b, t) for b in bases for t in targets], "base string, target string")
+    for r in pairs.withColumn("found", url_filter.resolved(F.col("target"), F.col("base"))).collect():
+        assert r.found == urljoin(r.base, r.target), (r.base, r.target)
+    odd = spark.createDataFrame([("http://a.org/", "mailto:x@a.org"), ("a.org", "/g"), ("http://a.org/", "")],
+                                "base string, target string")
+    assert {r[0] for r in odd.select(url_filter.resolved(F.col("target"), F.col("base"))).collect()} == {""}
+
+
 def cheapest(roles):
     """Cost of the best repair, trying all roles for each turn."""
     best = np.inf
