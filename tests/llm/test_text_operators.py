@@ -174,6 +174,12 @@ def test_expected_grades_follow_the_ratings(rated, docs):
     assert len(odd) == docs.count() and len({r.expected_grade for r in odd}) == 1
 
 
+def test_all_shingles_of_a_long_text_are_told_apart(spark):
+    text = " ".join(f"w{i}" for i in range(300_000))
+    row = jaccard.set_tokens(spark.createDataFrame([(text,)], "text string"), 1).first()
+    assert len(np.unique(jaccard.token_array(row.tokens))) == 300_000
+
+
 def test_licence_notices(spark):
     # Made-up texts around real notices.
     rows = [(1, "Some text.\nreleased under the  MIT licence\nMore text."), (2, None), (3, ""),
