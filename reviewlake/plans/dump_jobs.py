@@ -27,6 +27,9 @@ from reviewlake.operators.relational import (
 from reviewlake.plans.sqlbase import trim_sql
 from reviewlake.schema import FIELDS, KINDS, N_FIELDS
 from reviewlake.sources.dump import (
+    FIELD_COUNT,
+    GOOD,
+    UNFINISHED,
     Ingested,
     assemble_records,
     by_outcome,
@@ -69,6 +72,26 @@ def ingest_text(spark: SparkSession, path: str, out_dir: str | None = None,
         assemble_records(read_lines(spark, path), n_fields=n_fields, count_lines=True), out_dir)
 
 
+def load_text_files(spark: SparkSession, path: str, out_dir: str | None = None) -> Ingested:
+    """Load raw dump text files in which some records have surplus trailing separators.
+
+    Writes one table, partitioned by outcome, to a folder that must not exist yet, and reads from it.
+    Records: file_name, first_line and last_line (from 1, blank lines counted) and the 24 fields,
+    untrimmed. Rejects: file_name, the lines, the number of fields, the reason and the raw record.
+    Header records are in neither.
+    """
+    assembled = assemble_records(read_lines(spark, path), mode="loose", count_lines=True)
+    outcomes = by_outcome(assembled, keep=("last_line",)).withColumn(
+        "file_name", F.element_at(F.split("file_id", "/"), -1))
+    root = out_dir or new_output_dir(spark, "text_load")
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(root)
+    stored = spark.read.schema(outcomes.schema).parquet(root)
+    lines = ("file_name", "first_line", "last_line")
+    return Ingested(stored.where(F.col("outcome") == GOOD).select(*lines, *FIELDS),
+                    stored.where(F.col("outcome").isin(FIELD_COUNT, UNFINISHED)).select(
+                        *lines, "n_fields", F.col("outcome").alias("reason"), "record"))
+
+
 def _ingest(spark: SparkSession, tables_dir: str) -> Ingested:
     return ingest_dump(spark, read_table(spark, tables_dir, "dump_lines"))
 

@@ -83,6 +83,20 @@ def ends_record(line: Column, sep: str = SEP, words=END_WORDS, surplus: int = 0)
     )
 
 
+# A line that ends a record and may have surplus separators: a type word as one whole part (before it an
+# even run of colons, as separators are cut off from the left), a part without a colon, then empty parts.
+LOOSE_END = (r"(?i)(?:^(?:::)*|[^:](?:::)+)[\x00-\x20]*(?:" + "|".join(END_WORDS)
+             + r")[\x00-\x20]*::[^:]*(?:::)*\z")
+
+
+def is_complete(record: Column, sep: str = SEP) -> Column:
+    """True for a record of 24 fields with any number of surplus separators behind them."""
+    parts = F.split(record, _sep_regex(sep), -1)
+    return (F.coalesce(F.lower(strip(F.get(parts, N_FIELDS - 2))).isin(*END_WORDS), F.lit(False))
+            & ~F.coalesce(F.get(parts, N_FIELDS - 1), F.lit(":")).contains(":")
+            & (F.array_join(F.slice(parts, N_FIELDS + 1, F.size(parts)), "") == ""))
+
+
 def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
                      mode: str = "end", count_lines: bool = False,
                      longest: int = LONGEST_RECORD) -> DataFrame:
@@ -100,10 +114,12 @@ def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
     `mode` 'end' closes a record at a line that ends one (see module doc). `mode` 'count'
     closes it once `n_fields - 1` separators have been seen; it cannot recover from a stray
     separator, so callers should refuse the load when it yields any reject (see
-    `require_complete`).
+    `require_complete`). `mode` 'loose' is 'end' for dumps in which some records have surplus
+    separators behind their 24 fields (always separated by `::`); it leaves out blank lines before a
+    record, so that first_line is the first line with text, and adds last_line.
     """
-    if mode not in ("end", "count"):
-        raise ValueError("mode must be 'end' or 'count'")
+    if mode not in ("end", "count", "loose"):
+        raise ValueError("mode must be 'end', 'count' or 'loose'")
     clean = F.when(F.col("line").endswith("\r"),
                    F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
     lined = lines.select("file_id", "block", "pos", clean.alias("line"))
@@ -111,6 +127,8 @@ def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
         surplus = max(0, n_fields - N_FIELDS)
         weight = ends_record(F.col("line"), sep, surplus=surplus).cast("long")
         period = 1
+    elif mode == "loose":
+        weight, period = F.col("line").rlike(LOOSE_END).cast("long"), 1
     else:
         weight = (F.size(F.split(F.col("line"), _sep_regex(sep), -1)) - 1).cast("long")
         period = n_fields - 1
@@ -141,12 +159,19 @@ def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
         .withColumn("number", number)
     )
 
+    has_text = F.length(strip(F.col("line"))) > 0
+    extra = [] if mode != "loose" else [
+        F.min(F.when(has_text, F.struct("pos", "number"))).alias("start"),
+        F.max(F.when(has_text, F.col("number"))).cast("long").alias("last_line")]
     grouped = numbered.groupBy("file_id", "rec").agg(
         F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("parts"),
         (F.max(F.col("cum") + F.col("w")) >= (F.col("rec") + 1) * period).alias("has_end"),
         F.min("number").alias("first_line"),
-        F.max(F.length(strip(F.col("line")))).alias("widest"),
+        F.max(F.length(strip(F.col("line")))).alias("widest"), *extra,
     )
+    if mode == "loose":
+        grouped = grouped.withColumn("parts", F.filter("parts", lambda p: p["pos"] >= F.col("start.pos"))
+                                     ).withColumn("first_line", F.col("start.number"))
     record = F.array_join(F.transform("parts", lambda p: p["line"]), "")
     n_parts = F.size(F.split(F.col("record"), _sep_regex(sep), -1))
     return (
@@ -157,12 +182,14 @@ def assemble_records(lines: DataFrame, sep: str = SEP, n_fields: int = N_FIELDS,
             F.col("first_line").cast("long").alias("first_line"),
             record.alias("record"),
             F.col("has_end"),
+            *["last_line"] * (mode == "loose"),
         )
         .withColumn("n_fields", n_parts.cast("int"))
         .withColumn(
             "status",
             F.when(~F.col("has_end"), F.lit(UNFINISHED))
-            .when(F.col("n_fields") == n_fields, F.lit(GOOD))
+            .when(is_complete(F.col("record")) if mode == "loose" else F.col("n_fields") == n_fields,
+                  F.lit(GOOD))
             .otherwise(F.lit(FIELD_COUNT)),
         )
         .drop("has_end")
@@ -195,17 +222,17 @@ class Ingested:
     rejects: DataFrame
 
 
-def by_outcome(assembled: DataFrame, sep: str = SEP) -> DataFrame:
+def by_outcome(assembled: DataFrame, sep: str = SEP, keep: tuple[str, ...] = ()) -> DataFrame:
     """Good and rejected records in one table, so that one write can store both.
 
     `outcome` is 'good', 'type' for good header records, or why a record was rejected. Good
     records carry the 24 fields and no `record`, rejected ones the other way round. Columns:
-    file_id, record_no, first_line, n_fields, record, the fields, outcome.
+    file_id, record_no, first_line, n_fields, those named in `keep`, record, the fields, outcome.
     """
     good = F.col("status") == GOOD
     parts = assembled.withColumn("parts", F.when(good, F.split("record", _sep_regex(sep), -1)))
     fields = parts.select(
-        "file_id", "record_no", "first_line", "n_fields", "status",
+        "file_id", "record_no", "first_line", "n_fields", "status", *keep,
         F.when(~good, F.col("record")).alias("record"),
         *[F.get("parts", i).alias(n) for i, n in enumerate(FIELDS)])
     return fields.withColumn("outcome", F.when(good & is_header(), F.lit(HEADER_TYPE)).otherwise(

@@ -39,11 +39,6 @@ def new_output_dir(spark: SparkSession, job: str, base: str | None = None) -> st
     return f"{root}/reviewlake/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """The file-system path of a local URI, for checks done outside Spark."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 KIND_COLUMN = "kind"
 
 

@@ -9,7 +9,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reviewlake.plans import dump_jobs as dj
-from reviewlake.sources.dump import assemble_records, ingest_lines, read_lines, table_lines
+from reviewlake.sources.dump import (
+    LOOSE_END,
+    assemble_records,
+    ingest_lines,
+    read_lines,
+    table_lines,
+)
 
 # Made-up records for the test: a header, five businesses, nine reviews and two users, with a
 # blank line, line breaks inside fields, padded and upper-case types.
@@ -176,6 +182,44 @@ def test_rejects_of_text_files_carry_line_numbers(spark):
     assert [(r.first_line, r.reason) for r in rejects] == [(number, "field_count")]
 
 
+def test_text_files_with_some_surplus_separators(spark):
+    # Made-up damage: surplus separators on some records, a stray one in a text, a tail cut off.
+    text = GOLDEN.replace("::5::::review::x", "::5::::review::x::::").replace("type::c23", "type::c23::")
+    text = "\n \n" + text.replace("::Meh::", "::M::eh::") + "\n\n::Cut::b9::\nmore\n"
+    path, lines = _text_file(text), text.split("\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        loaded = dj.load_text_files(spark, path)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = ingest_lines(table_lines(_lines(spark, GOLDEN))).records.where("text <> 'Meh'")
+    records = loaded.records.drop("first_line", "last_line", "file_name")
+    assert sorted(map(tuple, records.collect())) == sorted(map(tuple, want.drop("file_id", "record_no").collect()))
+    for r in loaded.records.collect():
+        part = "".join(lines[r.first_line - 1:r.last_line])
+        assert r.file_name == "dump.txt" and part.rstrip(":") == "::".join(r[3:])
+    rejects = sorted((r.reason, lines[r.first_line - 1], r.last_line - r.first_line) for r in loaded.rejects.collect())
+    assert [(a, b[:7], c) for a, b, c in rejects] == [("field_count", "::M::eh", 0), ("unfinished", "::Cut::", 1)]
+
+
+def test_loose_ends_follow_the_parts_of_a_line(spark):
+    import itertools
+
+    # All made-up lines of up to five pieces, judged by their parts.
+    pieces = ["::", ":", "review", " Type ", "x", ""]
+    lines = sorted({"".join(c) for c in itertools.product(pieces, repeat=5)})
+
+    def ends(line):
+        p = line.split("::")
+        return any(p[i].strip().lower() in ("review", "type") and ":" not in p[i + 1] and not "".join(p[i + 2:])
+                   for i in range(len(p) - 1))
+
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        "line", F.col("line").rlike(LOOSE_END).alias("ends")).collect()
+    assert [r.line for r in found if r.ends != ends(r.line)] == []
+
+
 def test_file_without_record_ends_is_named(spark):
     import pytest
 
