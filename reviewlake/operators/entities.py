@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import is_kind, nz, star_int, tstrip, valid_date, valid_star
 from reviewlake.schema import HEADER_TYPE
+from reviewlake.sources.tables import KIND_COLUMN
 
 
 def of_type(df: DataFrame, kind: str) -> DataFrame:
     """Rows of one entity kind; the type must equal `kind` ignoring case, untrimmed.
 
-    On a store written by `write_store`, the test is made on its `kind` partition column, so
-    only that kind's files are read.
+    On a store written by `write_store`, the test is made on its partition column, so only that
+    kind's files are read.
     """
-    if "kind" in df.columns:
-        return df.where(F.col("kind") == F.lit(kind.lower()))
+    if KIND_COLUMN in df.columns:
+        return df.where(F.col(KIND_COLUMN) == F.lit(kind.lower()))
     return df.where(is_kind(kind))
 
 

@@ -412,3 +412,56 @@ SELECT business_id, last_day, n_reviews, mean_all, n_recent, mean_recent,
        mean_recent - mean_all AS change
 FROM l JOIN r USING (business_id) WHERE n_recent >= 5 AND abs(mean_recent - mean_all) >= 0.5
 """
+
+
+# --- lasting changes -----------------------------------------------------------------------
+
+def business_rating_shifts(entities: DataFrame, least: int = 5, bar: float = 3.0) -> DataFrame:
+    """Per business, the month that best splits its ratings into two levels, and whether they differ.
+
+    Both sides need `least` reviews. The score is the difference of the two means in units of its standard
+    error if nothing had changed; at `bar` = 3, about one steady business of 100 counts as shifted.
+    Months are split by running sums over one row per business and month.
+    """
+    dated = valid_reviews(entities).where("review_date is not null")
+    months = dated.groupBy("business_id", F.trunc("review_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"),
+        F.sum(F.col("stars") * F.col("stars")).alias("ss"))
+    business = Window.partitionBy("business_id")
+    before = business.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    split = months.select(
+        "business_id", "month", *[F.sum(c).over(business).alias(f"{c}_all") for c in ("n", "s", "ss")],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "s")]).withColumn(
+        "n_after", F.col("n_all") - F.col("n_before")).where(
+        (F.col("n_before") >= least) & (F.col("n_after") >= least))
+    spread = F.sqrt(F.col("n_all") * F.col("ss_all") - F.col("s_all") * F.col("s_all")) / F.col("n_all")
+    scored = split.select(
+        "business_id", "month", "n_before", (F.col("s_before") / F.col("n_before")).alias("mean_before"),
+        "n_after", ((F.col("s_all") - F.col("s_before")) / F.col("n_after")).alias("mean_after"),
+        spread.alias("spread"), F.sqrt(F.col("n_before") * F.col("n_after") / F.col("n_all")).alias("weight"))
+    scored = scored.withColumn("score", F.when(F.col("spread") > 0, F.abs(
+        F.col("mean_after") - F.col("mean_before")) * F.col("weight") / F.col("spread")).otherwise(0.0))
+    columns = ("month", "n_before", "mean_before", "n_after", "mean_after", "score")
+    near_best = F.col("score") >= F.max("score").over(business) - 1e-9
+    best = scored.withColumn("_best", near_best).where("_best").groupBy("business_id").agg(
+        F.min(F.struct(*columns)).alias("b"))
+    return best.select("business_id", "b.*", (F.col("b.score") >= bar - 1e-9).alias("shifted"))
+
+
+def business_rating_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_rating_shifts(entities_of(spark, tables_dir))
+
+
+# The same by averaging both sides of every month anew.
+BUSINESS_RATING_SHIFTS_SQL = with_ctes(ENTITY_CTE, VALID_REVIEWS_CTE) + """
+, r AS (SELECT t_business_id AS b, star, date_trunc('month', rdate)::DATE AS m FROM vr WHERE rdate IS NOT NULL),
+p AS (SELECT x.b, x.m, count(*) FILTER (r.m < x.m) AS n1, avg(star) FILTER (r.m < x.m) AS m1,
+             count(*) FILTER (r.m >= x.m) AS n2, avg(star) FILTER (r.m >= x.m) AS m2, stddev_pop(star) AS s
+      FROM (SELECT DISTINCT b, m FROM r) x JOIN r ON r.b = x.b GROUP BY x.b, x.m),
+c AS (SELECT *, CASE WHEN s > 1e-9 THEN abs(m2 - m1) * sqrt(n1 * n2 / (n1 + n2)) / s ELSE 0 END AS score
+      FROM p WHERE n1 >= 5 AND n2 >= 5)
+SELECT b AS business_id, m AS month, n1 AS n_before, m1 AS mean_before, n2 AS n_after, m2 AS mean_after, score,
+       score >= 3 - 1e-9 AS shifted
+FROM (SELECT *, max(score) OVER (PARTITION BY b) AS best FROM c)
+WHERE score >= best - 1e-9 QUALIFY row_number() OVER (PARTITION BY b ORDER BY m) = 1
+"""

@@ -28,7 +28,7 @@ def located_businesses(entities: DataFrame) -> DataFrame:
     return d.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: float, lon2: float) -> Column:
+def great_circle_km(lat1: Column, lon1: Column, lat2: float | Column, lon2: float | Column) -> Column:
     """Haversine distance on a sphere of radius 6371.0 km, all angles in degrees."""
     p1, p2 = F.radians(lat1), F.radians(F.lit(lat2))
     dp = p2 - p1

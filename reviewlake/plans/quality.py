@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions import is_kind, star_int, tstrip, valid_date, valid_star
+from reviewlake.functions import is_kind, nz, star_int, tstrip, valid_date, valid_star
 from reviewlake.operators.entities import latest_details, of_type
 from reviewlake.plans.sqlbase import DETAILS_CTE, ENTITY_CTE, with_ctes
 from reviewlake.plans.store import entities_of
-from reviewlake.schema import HEADER_TYPE, KINDS
+from reviewlake.schema import FIELDS, HEADER_TYPE, KINDS
 from reviewlake.sources.tables import new_output_dir
 
 
@@ -57,10 +57,10 @@ def entities_quality_report(entities: DataFrame) -> DataFrame:
         n(is_r & valid_date("review_date").isNull()).alias("bad_date"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    # Distinct rows are counted on a SHA-256 digest of each row's JSON (nulls are left out of
-    # it at their fixed positions), so the shuffle carries 32-byte keys, not whole rows. JSON
-    # would cut times to milliseconds, so the load time goes in as microseconds.
-    exact = entities.withColumn("loaded_at", F.unix_micros("loaded_at"))
+    # Distinct rows are counted on a SHA-256 digest of each row's JSON, so the shuffle carries
+    # 32-byte keys, not whole rows. Null fields read as ''. JSON would cut times to
+    # milliseconds, so the load time goes in as microseconds.
+    exact = entities.select(*[nz(c).alias(c) for c in FIELDS], F.unix_micros("loaded_at").alias("loaded_at"))
     digest = F.sha2(F.to_json(F.struct(*exact.columns)), 256)
     distinct_rows = exact.agg(F.count_distinct(digest).alias("_distinct"))
     revs = of_type(entities, "review").select(tstrip("review_id").alias("review_id"))
@@ -90,7 +90,9 @@ def entities_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFra
     return entities_quality_report(entities_of(spark, tables_dir))
 
 
-ENTITIES_QUALITY_REPORT_SQL = with_ctes(ENTITY_CTE) + """
+_DISTINCT_FIELDS = ", ".join(f"coalesce({c}, '')" for c in FIELDS)
+
+ENTITIES_QUALITY_REPORT_SQL = with_ctes(ENTITY_CTE) + f"""
 SELECT 'header_row' AS check_name, count(*) FILTER (WHERE lower(t_type) = 'type') AS n FROM e
 UNION ALL SELECT 'other_type', count(*) FILTER (WHERE lower(t_type) <> 'type'
   AND kind NOT IN ('business', 'review', 'user')) FROM e
@@ -101,7 +103,7 @@ UNION ALL SELECT 'empty_key', count(*) FILTER (WHERE
 UNION ALL SELECT 'bad_stars', count(*) FILTER (WHERE kind = 'review' AND star IS NULL) FROM e
 UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE kind = 'review' AND rdate IS NULL) FROM e
 UNION ALL SELECT 'repeated_row',
-  (SELECT count(*) FROM entities) - (SELECT count(*) FROM (SELECT DISTINCT * FROM entities))
+  (SELECT count(*) FROM entities) - (SELECT count(*) FROM (SELECT DISTINCT {_DISTINCT_FIELDS}, loaded_at FROM entities))
 UNION ALL SELECT 'repeated_review', count(*) - count(DISTINCT CASE WHEN t_review_id <> ''
   THEN t_review_id END) FROM e WHERE kind = 'review'
 UNION ALL SELECT 'orphan_review', count(*) FROM e WHERE kind = 'review' AND t_business_id <> ''

@@ -28,7 +28,11 @@ def keyword_review_search(entities: DataFrame,
                           terms: Sequence[str] = ("rude", "manager")) -> DataFrame:
     """Review rows whose text has every term as a word, with the total number of term hits."""
     ts = [t.lower() for t in terms]
-    r = of_type(entities, "review").select(
+    # A plain substring test leaves few texts to be split into words.
+    r = of_type(entities, "review")
+    for t in ts:
+        r = r.where(F.lower("text").contains(t))
+    r = r.select(
         tstrip("review_id").alias("review_id"), tstrip("business_id").alias("business_id"),
         tstrip("user_id").alias("user_id"), nz("stars").alias("stars"),
         words("text").alias("_w"))

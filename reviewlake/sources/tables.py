@@ -39,11 +39,13 @@ def new_output_dir(spark: SparkSession, job: str, base: str | None = None) -> st
     return f"{root}/reviewlake/{job}/{uuid.uuid4().hex}"
 
 
-KIND_COLUMN = "kind"
+# Partition column of a stored entity table. Its name must not be that of a column with another meaning, such
+# as the `kind` of a merged store, which is taken from the trimmed type.
+KIND_COLUMN = "untrimmed_kind"
 
 
 def write_store(entities: DataFrame, path: str) -> str:
-    """Write the entity store partitioned by `kind`, the lower-case untrimmed type.
+    """Write the entity store partitioned by KIND_COLUMN, the lower-case untrimmed type.
 
     Jobs select an entity kind by that same rule, so on a store written this way every kind
     filter becomes a partition filter and reads only that kind's files. Fails if `path`

@@ -50,8 +50,11 @@ def test_merge_is_idempotent(spark):
     records = dj.ingest_dump(spark, read_table(spark, d, "dump_lines")).records
     twice = dj.merge_dump_into_entities(once, records, read_table(spark, d, "dump_files"))
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
-    # Other jobs can read the merged store.
+    # Other jobs can read the merged store; its own columns don't change their answers.
     assert sum(r.n for r in store.entity_counts_job(spark, folder).collect()) == once.count()
+    plain = once.select(*ENTITY_SCHEMA.fieldNames())
+    for job in (store.business_mean_stars, store.latest_business_versions):
+        assert sorted(map(tuple, job(once).collect())) == sorted(map(tuple, job(plain).collect()))
 
 
 @pytest.mark.parametrize("tables", ["sf0.1", "odd"])

@@ -188,7 +188,7 @@ def test_partitioned_store_gives_the_same_answers(spark):
         b = sorted(map(tuple, job(parted).collect()), key=str)
         assert a == b, job.__name__
     plan = _plan(store.top_rated_businesses(parted))
-    assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan
+    assert "PartitionFilters: [isnotnull(untrimmed_kind" in plan and "(untrimmed_kind#" in plan
 
 
 def test_city_filter_reaches_the_scan(spark):
