@@ -11,22 +11,35 @@ from __future__ import annotations
 import numpy as np
 
 
-def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable filling of a bin; `values[k]` is that of a piece of length k + 1."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        total = values[:room] + best[room - 1::-1][:len(values)]
-        at = int(total.argmax())
-        if total[at] > best[room - 1]:
-            best[room], last[room] = total[at], at + 1
-        else:
-            best[room] = best[room - 1]
-    pattern, room = np.zeros(len(values), np.int64), capacity
-    while room:
-        if last[room]:
-            pattern[last[room] - 1] += 1
-        room -= max(1, last[room])
-    return float(best[capacity]), pattern
+class Knapsack:
+    """Finds the most valuable filling of a bin with pieces of given lengths.
+
+    Each length is offered as 1, 2, 4, ... pieces at once, which gives any number that fits.
+    """
+
+    def __init__(self, lengths: np.ndarray, capacity: int) -> None:
+        self.capacity, self.steps = capacity, []
+        for k, length in enumerate(lengths.tolist()):
+            pieces, left = 1, capacity // length
+            while left:
+                pieces = min(pieces, left)
+                self.steps.append((k, pieces, pieces * length))
+                left, pieces = left - pieces, 2 * pieces
+        self.taken = np.zeros((len(self.steps), capacity + 1), bool)
+
+    def best(self, values: np.ndarray) -> tuple[float, np.ndarray]:
+        """The value of the best filling and how many pieces of each length it has."""
+        best, worth = np.zeros(self.capacity + 1), values.tolist()
+        for (k, pieces, size), taken in zip(self.steps, self.taken):
+            total, rest = best[:-size] + pieces * worth[k], best[size:]
+            np.greater(total, rest, out=taken[size:])
+            np.maximum(total, rest, out=rest)
+        pattern, room = np.zeros(len(values), np.int64), self.capacity
+        for (k, pieces, size), taken in zip(reversed(self.steps), self.taken[::-1]):
+            if size <= room and taken[room]:
+                pattern[k] += pieces
+                room -= size
+        return float(best[-1]), pattern
 
 
 def _inverted(basis: np.ndarray) -> np.ndarray:
@@ -60,14 +73,14 @@ def patterns_for(demand: np.ndarray, capacity: int, gap: float = 2e-3, rounds: i
     inverse = np.diag(1.0 / fits)
     need = demand[lengths - 1] * (1 + 1e-7 * np.arange(len(lengths)))
     use, cost = inverse @ need, np.ones(len(lengths))
-    volume, values, bound = lengths / capacity, np.zeros(capacity), 0.0
+    volume, bound, knapsack = lengths / capacity, 0.0, Knapsack(lengths, capacity)
     for step in range(1, rounds + 1):
         price = cost @ inverse
         for steady in (0.9, 0.5, 0.0):
-            values[lengths - 1] = steady * volume + (1 - steady) * np.maximum(price, 0)
-            value, pattern = best_pattern(values, capacity)
-            bound = max(bound, need @ values[lengths - 1] / value)
-            column = pattern[lengths - 1].astype(float)
+            values = steady * volume + (1 - steady) * np.maximum(price, 0)
+            value, pattern = knapsack.best(values)
+            bound = max(bound, need @ values / value)
+            column = pattern.astype(float)
             if price @ column > 1 + 1e-9:
                 break
         surplus = price.min() < -1e-9

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from reviewlake.llm.common import SPACE, stored
 from reviewlake.llm.fuse_filter import FuseFilter
@@ -85,8 +86,12 @@ def screened(incoming: DataFrame, snapshot: Snapshot) -> DataFrame:
                           np.frombuffer(f.prints, np.uint16))
         return rows[kept.has(_key(rows["digest"]))]
 
-    incoming = incoming.select(snapshot.bucket(), "digest", "n_bytes")
-    return (incoming.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket"))
+    # A batch may be much larger than the snapshot; then each filter serves several tasks.
+    tasks = incoming.count() // (snapshot.buckets * BUCKET_DIGESTS) + 1
+    share = F.pmod(F.xxhash64("digest"), F.lit(tasks)).cast("int").alias("share")
+    incoming = incoming.select(snapshot.bucket(), share, "digest", "n_bytes")
+    filters = snapshot.filters.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return (incoming.groupBy("bucket", "share").cogroup(filters.groupBy("bucket", "share"))
             .applyInPandas(screen, incoming.schema))
 
 
@@ -101,7 +106,7 @@ def add_batch(incoming: DataFrame, snapshot: Snapshot | None) -> DataFrame:
     new = stored(new, "batch")
     known = snapshot.texts.select("digest", "n_bytes", F.col("keep_id").alias("_id"),
                                   F.col("group_size").alias("_n"))
-    found = screened(new, snapshot).drop("bucket").join(known, ["digest", "n_bytes"])
+    found = screened(new, snapshot).drop("bucket", "share").join(known, ["digest", "n_bytes"])
     merged = new.join(found, ["digest", "n_bytes"], "left").select(
         "digest", "n_bytes", F.least("keep_id", "_id").alias("keep_id"),
         (F.col("group_size") + F.coalesce("_n", F.lit(0))).alias("group_size"))
@@ -119,7 +124,11 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> D
     are equal. An empty table gives an empty result.
     """
     rows = stored(digests(docs, id_col, text), "digests")
-    middle = rows.agg(F.percentile_approx("id", 0.5, 1000)).first()[0]
+    if isinstance(rows.schema["id"].dataType, NumericType):
+        middle = rows.agg(F.percentile_approx("id", 0.5, 1000)).first()[0]
+    else:
+        halves = rows.where("id is not null").select("id").repartitionByRange(2, "id")
+        middle = halves.where(F.spark_partition_id() == 0).agg(F.max("id")).first()[0]
     early = F.coalesce(F.col("id") <= F.lit(middle), F.lit(False))
     snapshot = take_snapshot(add_batch(rows.where(early), None))
     texts = stored(add_batch(rows.where(~early), snapshot), "texts")
@@ -133,10 +142,11 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> D
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts, with all its columns: that of the least id."""
-    kept = duplicates(docs).where("kept").select(F.struct("id", "digest").alias("_row"))
+    kept = duplicates(docs).where("kept").select(F.struct("id", "digest").alias("row"))
     digest = F.unhex(F.sha2(normal_text(), 256))
-    rows = docs.withColumn("_row", F.struct(F.col("doc_id").alias("id"), digest.alias("digest")))
-    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"),
+                       F.struct(F.col("doc_id").alias("id"), digest.alias("digest")).alias("row"))
+    return rows.dropDuplicates(["row"]).join(kept, "row", "left_semi").select("doc.*")
 
 
 def duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

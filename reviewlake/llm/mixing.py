@@ -127,12 +127,13 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
 
     Texts are never cut: one that is taken in part counts as taken if at least half of it is.
     """
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    rows = docs.select(F.struct("*").alias("doc"), "source", "text",
+                       F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"))
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    copies = mix(rows, weights, share, epochs, id_col="_row").groupBy(F.col("id").alias("_row")).agg(
-        F.max(times).alias("_times")).where("_times > 0")
-    return rows.join(copies, "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    copies = mix(rows, weights, share, epochs, id_col="row").groupBy(F.col("id").alias("row")).agg(
+        F.max(times).alias("times")).where("times > 0")
+    return rows.select("doc", "row").join(copies, "row").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

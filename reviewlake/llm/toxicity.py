@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.llm.common import mixed
 from reviewlake.llm.linear import (
     WEIGHTS,
     Sample,
@@ -25,8 +26,12 @@ from reviewlake.llm.linear import (
 )
 from reviewlake.sources.tables import read_table
 
-#: Most labelled documents of either label that the model is fitted on.
-PER_LABEL = 6000
+#: Most labelled documents of either label that the model is fitted on, and that a penalty is tried on.
+PER_LABEL, PER_TRIAL = 6000, 500
+#: Penalties on large weights to choose from.
+PENALTIES = (1e-3, 1e-2, 1e-1)
+#: Documents without news that are added to an n-gram's counts, so that rare n-grams weigh little.
+SMOOTHING = 10
 
 
 @dataclass(frozen=True)
@@ -38,21 +43,56 @@ class ToxicityModel:
         return (float(sigmoid(self.weights[grams].sum() + self.bias)),)
 
 
-def fit(sample: Sample, penalty: float = 1e-5) -> ToxicityModel:
-    """Fit the model; both labels weigh the same in total.
+def _part(sample: Sample, rows: np.ndarray) -> Sample:
+    """Some rows of a sample, at least one."""
+    ends = np.append(sample.starts, len(sample.slots))
+    sizes = ends[rows + 1] - ends[rows]
+    slots = np.concatenate([sample.slots[ends[r]:ends[r + 1]] for r in rows])
+    return Sample(slots, np.cumsum(sizes) - sizes, sample.grades[rows])
+
+
+def best_penalty(sample: Sample) -> float:
+    """The penalty with which one half of some rows best predicts the other.
+
+    Rows are chosen and halved by their n-grams, so that copies of a text stay together. Both labels weigh
+    the same in the loss.
+    """
+    key = mixed(np.add.reduceat(sample.slots.astype(np.uint64), sample.starts))
+    order = np.argsort(key, kind="stable")
+    rows = np.concatenate([order[sample.grades[order] == label][:PER_TRIAL] for label in (0, 1)])
+    halves = [_part(sample, r) for r in (rows[key[rows] % 2 == 0], rows[key[rows] % 2 == 1]) if len(r)]
+    if any(len(np.unique(half.grades)) < 2 for half in halves) or len(halves) < 2:
+        return PENALTIES[1]
+
+    def loss(penalty: float) -> float:
+        total = 0.0
+        for known, asked in (halves, halves[::-1]):
+            model = fit(known, penalty)
+            score = sigmoid(np.add.reduceat(model.weights[asked.slots], asked.starts) + model.bias)
+            right = np.where(asked.grades == 1, score, 1 - score)
+            total -= sum(np.log(right[asked.grades == label] + 1e-9).mean() for label in (0, 1))
+        return total
+
+    return min(PENALTIES, key=loss)
+
+
+def fit(sample: Sample, penalty: float | None = None) -> ToxicityModel:
+    """Fit the model, by default with the `best_penalty`; both labels weigh the same in total.
 
     With rows of one label only, or none, every score is that label, or 0.
     """
     toxic = sample.grades == 1
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(WEIGHTS), 40.0 if toxic.any() else -40.0)
-    counts = np.ones((2, WEIGHTS))
+    if penalty is None:
+        penalty = best_penalty(sample)
+    n = np.array([(~toxic).sum(), toxic.sum()])
+    counts = np.repeat(SMOOTHING * n[:, None] / n.sum(), WEIGHTS, axis=1)
     for rows, slots, starts in sample.chunks():
         label = np.repeat(toxic[rows], np.diff(np.append(starts, len(slots))))
         counts[1] += np.bincount(slots[label], minlength=WEIGHTS)
         counts[0] += np.bincount(slots[~label], minlength=WEIGHTS)
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    ratio = np.log(counts[1] / (n[1] + 2)) - np.log(counts[0] / (n[0] + 2))
+    ratio = np.log(counts[1] / n[1]) - np.log(counts[0] / n[0])
     share = 0.5 / n[toxic.astype(int)]
 
     def gradient(at: np.ndarray) -> np.ndarray:

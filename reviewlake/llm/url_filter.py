@@ -8,7 +8,7 @@ no rule fits.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +33,16 @@ class Rule:
 
 RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"),
          Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
-CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
-BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
-REDIRECT = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)"""
-            r"""[^>]*\bcontent\s*=\s*["'][^"'>]*?\burl\s*=\s*["']?\s*([^"'\s>]+)""")
+#: Comments, and the tags that can hold links between addresses, up to their end outside quotes.
+COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+TAG = r"""(?i)<(?:base|link|meta)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+#: A value in double or single quotes, or without any.
+VALUE = r"""\s*(?:"([^"]*)"?|'([^']*)'?|([^"'\s>][^\s>]*))"""
+#: Where a page's redirect names its target, which may hold spaces if it has no quotes.
+REFRESH = r"""(?is)\burl\s*=\s*(?:"([^"]*)|'([^']*)|([^"'].*))"""
+#: Characters that are written as references within links; the ampersand comes last.
+REFERENCES = {"quot|#34|#x22": '"', "apos|#39|#x27": "'", "lt|#60|#x3c": "<", "gt|#62|#x3e": ">",
+              "amp|#38|#x26": "&"}
 SITE, SCHEME = r"^([^:/?#]+://[^/?#]*)", "^[A-Za-z][A-Za-z0-9+.-]*:"
 
 
@@ -104,16 +110,42 @@ def resolved(target: Column, base: Column) -> Column:
     return F.transform(F.transform(link, joined), _without_dots)[0]
 
 
+def _value(text: Column, pattern: str) -> Column:
+    """The first match's only group of three that isn't empty, references resolved and spaces trimmed."""
+    found = F.concat(*[F.regexp_extract(text, pattern, k) for k in (1, 2, 3)])
+    for names, character in REFERENCES.items():
+        found = F.regexp_replace(found, f"(?i)&(?:{names});", character)
+    return F.btrim(found, F.lit(string.whitespace))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    return _value(tag, rf"""(?i)[\s"'/]{name}\s*={VALUE}""")
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Equivalent addresses (source, target): of the page's redirect and canonical link, and of
-    each address and its canonical spelling. Relative links are resolved as browsers do."""
-    body = F.coalesce(F.col(html), F.lit(""))
-    link = F.explode(F.array(*[F.regexp_extract(body, pattern, 1) for pattern in (CANONICAL, REDIRECT)]))
+    """Equivalent addresses (source, target): of each of the page's redirects and canonical links,
+    and of each address and its canonical spelling. Relative links are resolved as browsers do;
+    comments don't count."""
+    tags = F.regexp_extract_all(F.regexp_replace(F.coalesce(F.col(html), F.lit("")), COMMENT, " "),
+                                F.lit(TAG), F.lit(0))
     source = F.coalesce(F.col(url), F.lit(""))
-    base = resolved(F.regexp_extract(body, BASE, 1), source)
-    named = pages.select(F.col(url).alias("source"), F.when(base == "", source).otherwise(base).alias("base"),
-                         link.alias("target")).where("target != ''").select(
-        "source", resolved(F.col("target"), F.col("base")).alias("target")).where("target != ''")
+    tagged = pages.select(source.alias("source"), tags.alias("tags")).where(F.size("tags") > 0)
+
+    def named_by(kind: str, fits: Callable[[Column], Column], target: Callable[[Column], Column]) -> Column:
+        own = F.filter("tags", lambda tag: F.lower(F.left(tag, F.lit(5))).eqNullSafe("<" + kind) & fits(tag))
+        return F.filter(F.transform(own, target), lambda x: x != "")
+
+    bases = named_by("base", lambda tag: F.lit(True), lambda tag: _attribute(tag, "href"))
+    canonical = named_by("link", lambda tag: F.lower(_attribute(tag, "rel")).rlike(r"(^|\s)canonical(\s|$)"),
+                         lambda tag: _attribute(tag, "href"))
+    redirects = named_by("meta", lambda tag: F.lower(_attribute(tag, "http-equiv")) == "refresh",
+                         lambda tag: _value(_attribute(tag, "content"), REFRESH))
+    found = tagged.select("source", F.coalesce(F.get(bases, F.lit(0)), F.lit("")).alias("base"),
+                          F.explode(F.concat(canonical, redirects)).alias("target"))
+    base = resolved(F.col("base"), F.col("source"))
+    named = found.select("source", "target", F.when(base == "", F.col("source")).otherwise(base).alias("base")
+                         ).select("source", resolved(F.col("target"), F.col("base")).alias("target")).where(
+        "target != ''")
     return named.unionByName(pages.select(F.col(url).alias("source"),
                                           canonical_address(F.col(url)).alias("target"))
                              ).unionByName(named.select(

@@ -57,7 +57,10 @@ def test_decisions_reach_other_addresses(spark):
     '<link rel="canonical" href="../de/./new?a=http://y.org/">',
     """<meta http-equiv="refresh" content="0; url='http://example.com/de/x'">""",
     """<meta http-equiv="refresh" content="0; url=/de/go?url=/en/">""",
-    '<base href="/de/"><link rel="canonical" href="new">'])
+    '<base href="/de/"><link rel="canonical" href="new">',
+    '<link rel="canonical" href="/en/1"><link rel="canonical" href="/de/2">',
+    """<link rel='canonical' href="/de/it's new">""", '<LINK title="a > b" REL=canonical HREF=/de/new>',
+    '<link rel="canonical" href="//example.com&#47;x"><link rel="canonical" href="/de/?a&amp;b">'])
 def test_decisions_reach_pages_with_relative_and_quoted_links(spark, html):
     # Made-up pages; a rule blocks the target of the first one's link.
     rows = [(1, "http://example.com/a/old", html), (2, "http://example.com/a/other", "")]
@@ -66,6 +69,47 @@ def test_decisions_reach_pages_with_relative_and_quoted_links(spark, html):
     assert found == {1: "block", 2: "allow"}
 
 
+def test_references_are_resolved_and_comments_skipped(spark):
+    # Made-up pages; a rule blocks the address with two parameters.
+    link = '<link rel="canonical" href="http://example.com/%s">'
+    rows = [(1, "http://a.example/1", link % "x?a=1&amp;b=2"), (2, "http://example.net/?", None),
+            (3, "http://a.example/3", "<!-- " + link % "de/x" + " -->"), (4, "http://a.example/4", "<!--" + link % "de/x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(r.source, r.target) for r in url_filter.page_links(pages).collect()}
+    assert ("http://a.example/1", "http://example.com/x?a=1&b=2") in found
+    assert {r.id: r.verdict for r in url_filter.filter_urls(pages).collect()} == {1: "allow", 2: "block", 3: "allow", 4: "allow"}
+
+
+def by_hand_verdicts(addresses, links):
+    """Judge made-up addresses by following their links step by step."""
+    def rule(address):
+        host, _, path = address.partition("://")[2].partition("/")
+        fits = [(len(r.host + r.path), r.verdict) for r in url_filter.RULES
+                if (host == r.host or host.endswith("." + r.host)) and ("/" + path).startswith(r.path)]
+        return max(fits, default=(0, None))[1]
+
+    out = []
+    for start in addresses:
+        group = {start}
+        while more := {b for pair in links for a, b in (pair, pair[::-1]) if a in group} - group:
+            group |= more
+        found = {rule(a) for a in group} - {None}
+        out.append(rule(start) or ("allow" if "allow" in found or not found else "block"))
+    return out
+
+
+def test_verdicts_match_links_followed_by_hand(spark):
+    rng = np.random.default_rng(8)
+    hosts = ["a.net", "www1.example.net", "example.com", "b.org", "c.example", "d.example", "e.example"]
+    addresses = [f"http://{h}/{p}/{k}" for h in hosts for p in ("de", "en", "fr") for k in range(3)]
+    links = [tuple(addresses[i] for i in rng.integers(0, len(addresses), 2)) for _ in range(30)]
+    html = {a: "".join(f'<link rel=canonical href="{t}">' for s, t in links if s == a) for a in addresses}
+    pages = spark.createDataFrame([(i, a, html[a]) for i, a in enumerate(addresses)],
+                                  "page_id long, url string, html string")
+    found = {r.id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert [found[i] for i in range(len(addresses))] == by_hand_verdicts(addresses, links)
+
+
 def test_targets_are_resolved_like_urljoin(spark):
     bases = ["http://a.org/b/c/d?q=/x/#f", "https://a.org", "http://a.org/"]
     targets = ["g", "./g", "g/", "/g", "//h.org/g", "?y", "g?y=1/../2", "..", "../", "../g", "../..", "../../g",

@@ -121,9 +121,10 @@ def test_packing_is_an_exact_round_trip(docs):
                   for r in docs.collect())
     whole, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: p.start):
-        assert zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32
+        ids = np.frombuffer(p.ids, "<u2")
+        assert zlib.crc32(ids.astype("<u4").tobytes()) == p.ids_crc32
         sequences.setdefault(p.sequence_id, []).append((p.offset, p.length))
-        whole.setdefault((p.id, p.doc_tokens), []).append(p.ids)
+        whole.setdefault((p.id, p.doc_tokens), []).append(ids.tolist())
     assert sum(p.length for p in pieces) == sum(map(len, want))
     assert {tuple(sum(v, [])) for k, v in whole.items() if k[0] not in (8, 13)} <= set(map(tuple, want))
     for parts in sequences.values():
@@ -132,6 +133,36 @@ def test_packing_is_an_exact_round_trip(docs):
     assert packing.pack(docs.limit(0), folder).count() == 0
 
 
+def test_sequences_hold_their_documents_tokens(docs):
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder, texts = packing.TextEncoder(folder), {r.doc_id: r.text for r in docs.collect()}
+    found = packing.packed_sequences(packing.pack(docs, folder, keep_ids=True)).collect()
+    whole = {i: encoder.ids(t or "") + [1] for i, t in texts.items() if i not in (5, 8)}
+    for r in found:
+        assert len(r.input_ids) <= 2048
+        for i, ids in whole.items():
+            if i in r.doc_ids:
+                text, part = (" ".join(map(str, x)) for x in (r.input_ids, ids))
+                assert f" {part} " in f" {text} "
+    assert sum(r.doc_ids.count(8) for r in found) == 2
+
+
+@pytest.mark.parametrize("capacity", [2048, 2050, 100, 7])
+@pytest.mark.parametrize("lengths", [[9] * 5000, [1] * 5000, list(range(1, 60)) * 50, list(range(1, 2049)) * 3])
+def test_pieces_of_any_length_fill_few_sequences(capacity, lengths):
+    lengths = np.array([n for n in lengths if n <= capacity] or [1])
+    counts = np.bincount(lengths, minlength=capacity + 1)
+    ranks = np.concatenate([np.arange(n) for n in counts])
+    lengths, slots = np.sort(lengths), packing.Slots.of(counts)
+    at = slots.assign(lengths, ranks)
+    fill = np.bincount(at, weights=lengths)
+    assert fill.max() <= capacity
+    # No packing needs fewer sequences than these bounds: all tokens, and pieces longer than a half.
+    least = max(-(-lengths.sum() // capacity), (2 * lengths > capacity).sum(),
+                *[-(-(lengths == n).sum() // (capacity // n)) for n in np.unique(lengths)[:1] if len(set(lengths)) == 1])
+    assert len(np.unique(at)) <= 1.02 * least + 2
+
+
 def test_packing_takes_texts_with_very_many_spaces(spark):
     text = "a" + " " * 1_000_000 + "b"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
@@ -164,6 +195,38 @@ def test_toxic_texts_are_found_among_held_out_ones(spark, rated, docs):
     assert clean.where("toxic = 0").count() > 570
 
 
+def test_toxicity_of_stored_texts(spark):
+    """Some two fifths of the stored toxic labels can't be told from the text; the others rank first."""
+    d = data_dir("sf0.1")
+    rows = toxicity.toxic_documents_job(spark, d).where("held_out").join(
+        spark.read.parquet(f"{d}/labels.parquet"), "doc_id").where("toxic is not null").select(
+        "score", "toxic").toPandas().sort_values("score")
+    rank, toxic = np.arange(1, len(rows) + 1), rows["toxic"].to_numpy() == 1
+    n = toxic.sum()
+    assert (rank[toxic].sum() - n * (n + 1) / 2) / (n * (len(rows) - n)) >= 0.9
+    assert (rows["score"][~toxic] < 0.5).mean() > 0.98 and (rows["score"][toxic] >= 0.5).mean() > 0.55
+
+
+def test_columns_of_any_name_stay(docs):
+    clashing = docs.withColumn("_row", F.lit(7)).withColumn("_times", F.lit("x")).withColumn("doc", F.lit(1.5))
+    for step in (exact_dedup.without_duplicates, jaccard.without_near_duplicates, mixing.mixed_documents):
+        found = step(clashing)
+        assert found.columns == clashing.columns
+        assert found.select("_row", "_times", "doc").distinct().collect() == [(7, "x", 1.5)]
+
+
+def test_exact_copies_with_text_ids_and_a_large_batch(spark, monkeypatch):
+    # Made-up texts with few distinct ones early on, so that the batch is larger than the snapshot.
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 16)
+    rows = [(f"{i:04}", "same" if i < 300 else f"text {i % 250}") for i in range(600)]
+    found = exact_dedup.duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    first = {}
+    for i, text in rows:
+        first.setdefault(text, i)
+    assert {r.id: r.keep_id for r in found} == {i: first[t] for i, t in rows}
+    assert sum(r.kept for r in found) == len(first)
+
+
 def test_expected_grades_follow_the_ratings(rated, docs):
     training = rated.where(~toxicity.held_out("doc_id"))
     found = quality.quality(rated, training, 3, 2).join(rated, F.col("id") == F.col("doc_id"))
