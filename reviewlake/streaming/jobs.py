@@ -218,6 +218,83 @@ def run_reviews_in_city(spark: SparkSession, stream: DataFrame, dirs: StreamDirs
     return matches.read(spark).drop("batch_id")
 
 
+# --- alerts on several bad reviews within a week --------------------------------------------
+
+NEWEST_LOAD_SCHEMA = "newest bigint"
+RECENT_SCHEMA = "business_id string, review_id string, at bigint"
+ALERTS_SCHEMA = "business_id string, alerted_at timestamp, n_bad bigint, review_ids array<string>"
+DAY = 86_400_000_000  # in microseconds, as all load times below
+WEEK = 7 * DAY
+
+
+def _alert_times(due: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per business, the first due time and each next one at least a week after the last alert.
+
+    `earlier` holds (business_id, last), the latest alert of businesses that lately had one.
+    """
+    times = due.groupBy("business_id").agg(F.array_sort(F.collect_set("at")).alias("times")).join(
+        earlier, "business_id", "left")
+    alerts = F.aggregate(
+        "times", F.array(F.coalesce("last", F.lit(-WEEK))),
+        lambda got, at: F.when(at - F.element_at(got, -1) >= WEEK, F.concat(got, F.array(at)))
+        .otherwise(got))
+    return times.select("business_id", F.explode(F.slice(alerts, F.lit(2), F.size(alerts)))
+                        .alias("alert"))
+
+
+def run_bad_review_alerts(spark: SparkSession, stream: DataFrame, dirs: StreamDirs,
+                          n: int = 3) -> DataFrame:
+    """Alert when a business gets its `n`-th bad review within a week of load time.
+
+    A review counts once, when its id is first loaded, and is bad if it has 1 or 2 stars and was
+    written in the week before. A business that had an alert is quiet for a week. Alerts hold the
+    ids of the reviews behind them.
+
+    The first copy of every id lives in Spark's checkpointed state store, without its text. Each
+    micro-batch hands the bad reviews of the last week to the next one, so no batch reads the
+    whole history. Rows are expected in the order of load time; a row that arrives after newer
+    ones, up to a week late, still counts towards later alerts.
+    """
+    fields = ("business_id", "user_id", "stars", "review_date")
+    r = stream.where(is_kind("review") & (tstrip("review_id") != "")).select(
+        *[tstrip(c).alias(c) for c in ("review_id", *fields)], "loaded_at")
+    firsts = r.groupBy("review_id").agg(F.min(F.struct("loaded_at", *fields)).alias("f"),
+                                        F.max(F.unix_micros("loaded_at")).alias("last_copy"))
+    newest = dirs.table("newest", _schema(NEWEST_LOAD_SCHEMA))
+    recent = dirs.table("recent_bad_reviews", _schema(RECENT_SCHEMA))
+    alerts = dirs.table("alerts", _schema(ALERTS_SCHEMA))
+    at = F.unix_micros("f.loaded_at")
+    age = F.floor(at / DAY) - F.unix_date(valid_date("f.review_date"))
+    is_bad = (F.col("f.business_id") != "") & F.col("f.stars").isin("1", "2") & age.between(0, 7)
+
+    def handle(df: DataFrame, bid: int) -> None:
+        df.persist()
+        since = newest.before(spark, bid).agg(F.max("newest")).first()[0] or 0
+        until = max(since, df.agg(F.max("last_copy")).first()[0] or 0)
+        # Ids that came again are handed over with their old first copy, which is known already.
+        bad = df.where(is_bad & (at > since - WEEK)).select(
+            "f.business_id", "review_id", at.alias("at")).union(
+            recent.of_batch(spark, bid - 1)).distinct().persist()
+        week = Window.partitionBy("business_id").orderBy("at").rangeBetween(1 - WEEK, 0)
+        due = bad.withColumn("n_bad", F.count(F.lit(1)).over(week)).where(
+            (F.col("n_bad") >= n) & (F.col("at") >= since))
+        earlier = alerts.before(spark, bid).select(
+            "business_id", F.unix_micros("alerted_at").alias("last")).where(
+            F.col("last") > since - WEEK).groupBy("business_id").agg(F.max("last").alias("last"))
+        behind = _alert_times(due, earlier).join(bad, "business_id").where(
+            (F.col("at") > F.col("alert") - WEEK) & (F.col("at") <= F.col("alert")))
+        alerts.write(behind.groupBy("business_id", F.timestamp_micros("alert").alias("alerted_at")).agg(
+            F.count(F.lit(1)).alias("n_bad"),
+            F.array_sort(F.collect_list("review_id")).alias("review_ids")), bid)
+        recent.write(bad.where(F.col("at") > until - WEEK), bid)
+        newest.write(spark.range(1).select(F.lit(until).alias("newest")), bid)
+        bad.unpersist()
+        df.unpersist()
+
+    _start(firsts, dirs, handle)
+    return alerts.read(spark).drop("batch_id")
+
+
 # --- incremental ingest of announced dump files --------------------------------------------
 
 INGESTED_SCHEMA = ("file_id bigint, record_no bigint, arrived_at timestamp, business_id string, "
@@ -302,3 +379,28 @@ r AS (SELECT t_user_id AS user_id, t_text AS text, t_business_id AS business_id,
       FROM e WHERE kind = 'review')
 SELECT user_id, text, business_id, loaded_at FROM r WHERE hit
 """
+
+# A business's next alert is its first due time at least a week after the last alert.
+STREAM_BAD_REVIEW_ALERTS_SQL = with_ctes(ENTITY_CTE).replace("WITH", "WITH RECURSIVE", 1) + """
+, f AS (
+  SELECT * FROM e WHERE kind = 'review' AND t_review_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY t_review_id ORDER BY loaded_at, t_business_id, t_user_id,
+                             t_stars, t_review_date, t_text) = 1),
+bad AS (
+  SELECT t_business_id AS business_id, t_review_id AS review_id, loaded_at AS loaded FROM f
+  WHERE t_business_id <> '' AND star <= 2 AND CAST(loaded_at AS DATE) - rdate BETWEEN 0 AND 7),
+due AS (
+  SELECT x.business_id, x.loaded, count(*) AS n_bad, list_sort(list(b.review_id)) AS review_ids
+  FROM (SELECT DISTINCT business_id, loaded FROM bad) x JOIN bad b
+    ON b.business_id = x.business_id AND b.loaded > x.loaded - INTERVAL 7 DAY AND b.loaded <= x.loaded
+  GROUP BY ALL HAVING count(*) >= 3),
+following AS (
+  SELECT a.business_id, a.loaded, min(b.loaded) AS following_alert
+  FROM due a JOIN due b ON a.business_id = b.business_id AND b.loaded >= a.loaded + INTERVAL 7 DAY
+  GROUP BY ALL),
+alert AS (
+  SELECT business_id, min(loaded) AS loaded FROM due GROUP BY business_id
+  UNION ALL
+  SELECT business_id, following_alert FROM alert JOIN following USING (business_id, loaded))
+SELECT business_id, loaded AS alerted_at, n_bad, review_ids FROM alert JOIN due USING (business_id, loaded)
+"""

@@ -49,6 +49,10 @@ class BatchTable:
         """Rows written by batches earlier than `batch_id`."""
         return self.read(spark).where(F.col(BATCH) < batch_id).drop(BATCH)
 
+    def of_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows written by one batch."""
+        return self.read(spark).where(F.col(BATCH) == batch_id).drop(BATCH)
+
 
 def run_to_end(query) -> None:
     """Wait for an available-now query to finish, re-raising its failure if it failed."""
