@@ -34,6 +34,39 @@ def test_nearest_vectors_with_odd_rows(spark):
     assert vector_search.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("values", [1 << 20, 200])
+def test_nearest_vectors_in_clusters(spark, monkeypatch, values):
+    """Small blocks and far groups change nothing. Half of the made-up rows lie in one cluster."""
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", values)
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(12, 8)) * 4
+    of = np.where(random.random(600) < 0.5, 0, random.integers(0, 12, 600))
+    x = centres[of] + random.normal(size=(600, 8)) * 0.1
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                    "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, F.col("vec_id") % 20 == 0)
+    whole = np.floor(256 * x).astype(np.int64)
+    want = []
+    for q in range(0, 600, 20):
+        scores = whole @ whole[q]
+        best = sorted((-int(scores[i]), i) for i in range(600) if i != q)[:5]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_groups_out_of_reach_hold_no_better_row():
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(20, 8)) * 1000
+    centres *= 1000 / np.linalg.norm(centres, axis=1)[:, None]
+    x = np.repeat(centres, 50, axis=0) + random.normal(size=(1000, 8)) * 10
+    to = vector_search.distances(x, np.vstack([np.zeros(8), centres])).reshape(20, 50, 21)
+    best = (x @ x.T).reshape(1000, 20, 50).max(axis=2)
+    least = np.sort(x @ x.T, axis=1)[:, -6]
+    reach = vector_search.groups_in_reach(to.reshape(1000, 21), least, to.min(axis=1), to.max(axis=1))
+    assert reach[best >= least[:, None]].all()
+    assert reach.mean() < 0.2
+
+
 def test_decisions_reach_other_addresses(spark):
     # Made-up addresses; the third and fourth name pages that a rule decides on.
     link = '<link href="http://x.net/a" rel="canonical">'
