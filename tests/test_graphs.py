@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from reviewlake.plans import graphs
 from reviewlake.plans.sqlbase import ENTITY_CTE, with_ctes
+from reviewlake.schema import ENTITY_SCHEMA
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -124,3 +126,16 @@ def test_near_duplicates_against_all_pairs(spark, tables):
         assert abs(exact[pair] - j) < 1e-9
     high = [p for p, j in exact.items() if j >= 0.9]
     assert sum(1 for p in high if p in got) >= 0.95 * len(high)
+
+
+def test_copies_are_paired_once_each(spark):
+    """Made-up reviews: five copies of one text, three of a slightly edited one, and another."""
+    text = " ".join(f"word{i}" for i in range(60))
+    texts = [text] * 5 + [text + " more"] * 3 + ["nothing like the others at all"]
+    rows = [{"type": "review", "review_id": f"r{i}", "text": t, "loaded_at": datetime(2012, 1, 1)}
+            for i, t in enumerate(texts)]
+    pairs = graphs.near_duplicate_reviews(spark.createDataFrame(rows, ENTITY_SCHEMA)).collect()
+    want = {(f"r{a}", f"r{b}"): 1.0 if (a < 5) == (b < 5) else 58 / 59
+            for a in range(8) for b in range(a + 1, 8)}
+    assert len(pairs) == len(want)
+    assert {(p.review_a, p.review_b): p.jaccard for p in pairs} == pytest.approx(want)
