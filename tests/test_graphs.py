@@ -139,3 +139,8 @@ def test_copies_are_paired_once_each(spark):
             for a in range(8) for b in range(a + 1, 8)}
     assert len(pairs) == len(want)
     assert {(p.review_a, p.review_b): p.jaccard for p in pairs} == pytest.approx(want)
+
+
+def test_near_duplicates_send_no_growing_table_to_the_driver(spark):
+    found = graphs.near_duplicate_reviews_job(spark, data_dir("sf0.001"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
