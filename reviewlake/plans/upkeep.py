@@ -75,12 +75,17 @@ def erase_users(entities: DataFrame, requests: DataFrame, out_dir: str | None =
     work_root(spark)
     root = out_dir or new_output_dir(spark, "erased_users")
     asked = requests.select(tstrip("user_id").alias("asked")).where("asked <> ''").distinct().checkpoint()
-    rows = entities.select(F.struct(*ENTITY_SCHEMA.fieldNames()).alias("row"), tstrip("user_id").alias("user"),
-                           tstrip("review_id").alias("review"), (F.lower(tstrip("type")) == "user").alias("is_user"))
+    is_user, user, review = F.lower(tstrip("type")) == "user", tstrip("user_id"), tstrip("review_id")
+    # Rows without an id get a key that no trimmed id equals, so that they don't all meet in one task.
+    none = F.concat(F.lit(" "), F.xxhash64("loaded_at", "business_id", "user_id", "review_id").cast("string"))
+    rows = entities.select(
+        F.struct(*ENTITY_SCHEMA.fieldNames()).alias("row"), is_user.alias("is_user"),
+        F.when(user != "", user).otherwise(none).alias("user"),
+        F.when(~is_user & (review != ""), review).otherwise(none).alias("review"))
     owned = rows.join(asked, F.col("user") == F.col("asked"), "left")
-    reviews = owned.where("not is_user and asked is not null and review <> ''").groupBy(
+    reviews = owned.where("not is_user and asked is not null and review not like ' %'").groupBy(
         F.col("review").alias("_review")).agg(F.min("asked").alias("author"))
-    marked = owned.join(reviews, (F.col("review") == F.col("_review")) & ~F.col("is_user"), "left").select(
+    marked = owned.join(reviews, F.col("review") == F.col("_review"), "left").select(
         "row", "is_user", F.coalesce("asked", "author").alias("request"))
     hit = F.col("request").isNotNull()
     blank = {c: F.when(~hit, F.col(f"row.{c}")).alias(c) for c in ("user_id", "text")}
