@@ -292,3 +292,11 @@ def test_licence_runs_match_all_runs():
         for a, b, _, dice in found:
             run = " ".join(text)[a:b].split()
             assert dice == 2 * (grams(run) & grams(template)).total() / (len(run) + len(template) + 2)
+
+
+def test_only_sets_with_a_group_are_moved(spark):
+    texts = spark.createDataFrame([(i, f"one two three four {w}") for i, w in enumerate("abcdef")], "id int, text string")
+    every = jaccard.shingle_sets(texts, 3, 90)
+    some = every.where("id < 2")
+    moved = jaccard.set_tokens(texts, 3, jaccard.grouped_marks(some)).select("set_id").collect()
+    assert sorted(moved) == sorted(some.select("set_id").collect())
