@@ -29,8 +29,9 @@ def build_search_index(entities: DataFrame, out_dir: str) -> str:
     """Write an index of all reviews' words below a new folder.
 
     `postings` has a row per word and review: bucket, word, review_id, f (how often the review has it) and
-    length (the review's words). They are sorted by word in files of even size, so a very common word is
-    spread over several. `totals` has the number of reviews and of their words. Of each review id, the text
+    length (the review's words). Each task writes the words of its own reviews, sorted, so postings never
+    move and a very common word is spread over many files; `opens` marks the word a review begins with.
+    `totals` has the number of reviews and of their words. Of each review id, the text
     loaded last counts; reviews without words are left out.
     """
     latest = of_type(entities, "review").where(tstrip("review_id") != "").groupBy(
@@ -38,13 +39,12 @@ def build_search_index(entities: DataFrame, out_dir: str) -> str:
         F.max(F.struct("loaded_at", nz("text").alias("text"))).alias("r"))
     texts = latest.select("review_id", words("r.text").alias("w")).select(
         "review_id", "w", F.size("w").cast("long").alias("length"))
-    counts = texts.select("review_id", "length", F.explode("w").alias("word")).groupBy(
-        "word", "review_id", "length").agg(F.count(F.lit(1)).alias("f"))
-    (counts.withColumn("bucket", _bucket("word")).repartitionByRange("bucket", "word", "review_id")
-     .sortWithinPartitions("bucket", "word", "review_id").write.partitionBy("bucket")
+    counts = texts.select("review_id", "length", F.posexplode("w").alias("at", "word")).groupBy(
+        "word", "review_id", "length").agg(F.count(F.lit(1)).alias("f"), (F.min("at") == 0).alias("opens"))
+    (counts.withColumn("bucket", _bucket("word")).sortWithinPartitions("bucket", "word", "review_id").write.partitionBy("bucket")
      .parquet(f"{out_dir}/postings"))
     written = counts.sparkSession.read.parquet(f"{out_dir}/postings")
-    written.agg(F.count_distinct("review_id").alias("n"), F.sum("f").alias("words")).write.parquet(
+    written.agg(F.count_if("opens").alias("n"), F.sum("f").alias("words")).write.parquet(
         f"{out_dir}/totals")
     return out_dir
 

@@ -85,3 +85,16 @@ def test_cohorts_cover_all_users(spark):
     users = read_table(spark, d, "entities").where("lower(type) = 'review'").selectExpr(
         "trim(user_id) u", "try_to_date(trim(review_date), 'yyyy-MM-dd') d").where("u <> '' and d is not null")
     assert sum(r.cohort_size for r in found) == users.select("u").distinct().count()
+
+
+def test_a_review_is_indexed_by_one_task(spark, scratch_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        path = search.build_search_index(read_table(spark, data_dir("sf0.001"), "entities"), f"{scratch_dir}/by_task")
+    finally:
+        spark.conf.unset(setting)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = spark.read.parquet(f"{path}/postings").select("review_id", task.alias("task")).groupBy("review_id").agg(
+        F.count_distinct("task").alias("n"))
+    assert tasks.where("n > 1").count() == 0
