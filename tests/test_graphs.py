@@ -144,3 +144,8 @@ def test_copies_are_paired_once_each(spark):
 def test_near_duplicates_send_no_growing_table_to_the_driver(spark):
     found = graphs.near_duplicate_reviews_job(spark, data_dir("sf0.001"))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_co_reviewed_businesses_are_counted_by_number(spark):
+    plan = graphs.business_co_review_pairs_job(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert not re.search(r"hashpartitioning\(business_a#\d+, business_b", plan)
