@@ -196,7 +196,8 @@ def run_reviews_in_city(spark: SparkSession, stream: DataFrame, dirs: StreamDirs
 
     Each micro-batch first adds its business rows to a table of business versions, and then joins
     its reviews to the spans in which their business matches. Business rows count before reviews
-    of the same load time.
+    of the same load time. The batch is read from the stream's source both times, as its texts
+    take several times more room in memory than in the source's files.
     """
     rows = stream.where(is_kind("business") | is_kind("review")).select(
         is_kind("review").alias("is_review"), "loaded_at",
@@ -206,13 +207,11 @@ def run_reviews_in_city(spark: SparkSession, stream: DataFrame, dirs: StreamDirs
     matches = dirs.table("matches", _schema(MATCHES_SCHEMA))
 
     def handle(df: DataFrame, bid: int) -> None:
-        df.persist()
         versions.write(df.where(~F.col("is_review")), bid)
         spans = _matching_spans(versions.before(spark, bid + 1), needle)
         inside = (F.col("loaded_at") >= F.col("since")) & (
             F.col("until").isNull() | (F.col("loaded_at") < F.col("until")))
         matches.write(df.where("is_review").join(spans, "business_id").where(inside), bid)
-        df.unpersist()
 
     _start(rows, dirs, handle, mode="append")
     return matches.read(spark).drop("batch_id")
