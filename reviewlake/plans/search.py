@@ -25,6 +25,27 @@ def _bucket(word: str):
     return F.pmod(F.xxhash64(word), F.lit(INDEX_BUCKETS)).cast("int")
 
 
+def review_postings(entities: DataFrame) -> DataFrame:
+    """A row per word and review: word, review_id, length, f and opens, as `build_search_index` stores them.
+
+    A review's words are counted within its own row, as runs of equal words in sorted order, so no task
+    holds the counts of more than one review.
+    """
+    latest = of_type(entities, "review").where(tstrip("review_id") != "").groupBy(
+        tstrip("review_id").alias("review_id")).agg(
+        F.max(F.struct("loaded_at", nz("text").alias("text"))).alias("r"))
+    texts = latest.select("review_id", words("r.text").alias("w")).select(
+        "review_id", F.size("w").cast("long").alias("length"), F.get("w", F.lit(0)).alias("first"),
+        F.sort_array("w").alias("w"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("w") - 1),
+                      lambda i: (i == 0) | (F.get("w", i) != F.get("w", i - 1)))
+    # For an inner explode, Spark would split each text once more, to drop reviews without words before it.
+    runs = texts.select("*", starts.alias("starts")).select("*", F.posexplode_outer("starts").alias("run", "at"))
+    word, end = F.get("w", "at"), F.coalesce(F.get("starts", F.col("run") + 1), "length")
+    return runs.select(word.alias("word"), "review_id", "length", (end - F.col("at")).alias("f"),
+                       (word == F.col("first")).alias("opens")).where("word is not null")
+
+
 def build_search_index(entities: DataFrame, out_dir: str) -> str:
     """Write an index of all reviews' words below a new folder.
 
@@ -34,13 +55,7 @@ def build_search_index(entities: DataFrame, out_dir: str) -> str:
     `totals` has the number of reviews and of their words. Of each review id, the text
     loaded last counts; reviews without words are left out.
     """
-    latest = of_type(entities, "review").where(tstrip("review_id") != "").groupBy(
-        tstrip("review_id").alias("review_id")).agg(
-        F.max(F.struct("loaded_at", nz("text").alias("text"))).alias("r"))
-    texts = latest.select("review_id", words("r.text").alias("w")).select(
-        "review_id", "w", F.size("w").cast("long").alias("length"))
-    counts = texts.select("review_id", "length", F.posexplode("w").alias("at", "word")).groupBy(
-        "word", "review_id", "length").agg(F.count(F.lit(1)).alias("f"), (F.min("at") == 0).alias("opens"))
+    counts = review_postings(entities)
     (counts.withColumn("bucket", _bucket("word")).sortWithinPartitions("bucket", "word", "review_id").write.partitionBy("bucket")
      .parquet(f"{out_dir}/postings"))
     written = counts.sparkSession.read.parquet(f"{out_dir}/postings")

@@ -98,3 +98,15 @@ def test_a_review_is_indexed_by_one_task(spark, scratch_dir):
     tasks = spark.read.parquet(f"{path}/postings").select("review_id", task.alias("task")).groupBy("review_id").agg(
         F.count_distinct("task").alias("n"))
     assert tasks.where("n > 1").count() == 0
+
+
+def test_words_are_counted_within_each_review(spark):
+    """Made-up reviews, one of them without words, one without text and one loaded twice."""
+    texts = [("a", "Pizza, pizza and more PIZZA and"), ("b", "?!"), ("c", None), ("d", "b a"), ("d", "b a")]
+    found = search.review_postings(entities(spark, [
+        {"type": "review", "review_id": i, "text": t} for i, t in texts]))
+    assert sorted(tuple(r) for r in found.select("review_id", "word", "f", "length", "opens").collect()) == [
+        ("a", "and", 2, 6, False), ("a", "more", 1, 6, False), ("a", "pizza", 3, 6, True),
+        ("d", "a", 1, 2, False), ("d", "b", 1, 2, True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == plan.count("split(") == 1
