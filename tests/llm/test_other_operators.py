@@ -54,6 +54,19 @@ def test_nearest_vectors_in_clusters(spark, monkeypatch, values):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_a_block_gives_only_rows_that_reach_the_least_score():
+    """Made-up vectors, each of them twice, so that equal scores are put in the order of their ids."""
+    x = np.repeat(np.random.default_rng(3).integers(-99, 99, (300, 8)), 2, axis=0).astype(float)
+    ids, rows = np.arange(600)[::-1], np.arange(600)
+    to = vector_search.distances(np.vstack([np.zeros(8), x[::40]]), x)
+    for own in range(0, 600, 50):
+        scores = x @ x[own]
+        want = sorted((-int(scores[i]), ids[i], i) for i in rows if i != own)[:5]
+        for least in (-np.inf, -want[2][0], -want[0][0] + 1):
+            found = vector_search.best_in_block(x[own], own, to[:, own], x, (x * x).sum(axis=1), to, ids, rows, 5, least)
+            assert found == [(-score, i) for score, _, i in want if -score >= least]
+
+
 def test_groups_out_of_reach_hold_no_better_row():
     random = np.random.default_rng(2)
     centres = random.normal(size=(20, 8)) * 1000
