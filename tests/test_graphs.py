@@ -149,3 +149,15 @@ def test_near_duplicates_send_no_growing_table_to_the_driver(spark):
 def test_co_reviewed_businesses_are_counted_by_number(spark):
     plan = graphs.business_co_review_pairs_job(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert not re.search(r"hashpartitioning\(business_a#\d+, business_b", plan)
+
+
+def test_co_review_tasks_follow_the_pairs(spark, monkeypatch):
+    """Made-up reviews: three users review 40 businesses, one of them twice, and others name no user."""
+    monkeypatch.setattr(graphs, "PAIRS_PER_TASK", 100)
+    reviewed = [(u, b) for u in "xyz" for b in range(40)] + [("x", 0), ("", 0), (None, 1), ("w", 2)]
+    rows = [{"type": "review", "user_id": u, "business_id": f"b{b:02}", "stars": "3"} for u, b in reviewed]
+    found = graphs.business_co_review_pairs(spark.createDataFrame(rows, ENTITY_SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+, i#\d+, j#\d+, 24\), REPARTITION_BY_NUM", plan)) == 2
+    assert {(r.business_a, r.business_b): (r.shared, r.jaccard) for r in found.collect()} == {
+        (f"b{a:02}", f"b{b:02}"): (3, 0.75 if 2 in (a, b) else 1.0) for a in range(40) for b in range(a + 1, 40)}
